@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.plans import business as b
+from mercato.plans import segments as sg
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -47,6 +48,21 @@ JOBS: dict[str, Job] = {
     "top_sellers_by_price": b.top_sellers_by_price,
     "top_freight_orders": b.top_freight_orders,
     "top_product_per_category": b.top_product_per_category,
+    "monthly_revenue_filled": sg.monthly_revenue_filled,
+    "late_by_customer_state": sg.late_by_customer_state,
+    "late_by_review_score": sg.late_by_review_score,
+    "review_score_distribution": sg.review_score_distribution,
+    "late_by_category": sg.late_by_category,
+    "late_by_weekday": sg.late_by_weekday,
+    "late_by_purchase_hour": sg.late_by_purchase_hour,
+    "late_by_freight_band": sg.late_by_freight_band,
+    "late_by_installments": sg.late_by_installments,
+    "order_value_histogram": sg.order_value_histogram,
+    "order_status_distribution": sg.order_status_distribution,
+    "numeric_correlation": sg.numeric_correlation,
+    "payment_behavior": sg.payment_behavior,
+    "seller_performance": sg.seller_performance,
+    "state_pair_matrix": sg.state_pair_matrix,
 }
 
 REFERENCE_SQL: dict[str, str] = {
@@ -81,4 +97,19 @@ REFERENCE_SQL: dict[str, str] = {
     "top_sellers_by_price": b.TOP_SELLERS_BY_PRICE_SQL,
     "top_freight_orders": b.TOP_FREIGHT_ORDERS_SQL,
     "top_product_per_category": b.TOP_PRODUCT_PER_CATEGORY_SQL,
+    "monthly_revenue_filled": sg.MONTHLY_REVENUE_FILLED_SQL,
+    "late_by_customer_state": sg.LATE_BY_CUSTOMER_STATE_SQL,
+    "late_by_review_score": sg.LATE_BY_REVIEW_SCORE_SQL,
+    "review_score_distribution": sg.REVIEW_SCORE_DISTRIBUTION_SQL,
+    "late_by_category": sg.LATE_BY_CATEGORY_SQL,
+    "late_by_weekday": sg.LATE_BY_WEEKDAY_SQL,
+    "late_by_purchase_hour": sg.LATE_BY_PURCHASE_HOUR_SQL,
+    "late_by_freight_band": sg.LATE_BY_FREIGHT_BAND_SQL,
+    "late_by_installments": sg.LATE_BY_INSTALLMENTS_SQL,
+    "order_value_histogram": sg.ORDER_VALUE_HISTOGRAM_SQL,
+    "order_status_distribution": sg.ORDER_STATUS_DISTRIBUTION_SQL,
+    "numeric_correlation": sg.NUMERIC_CORRELATION_SQL,
+    "payment_behavior": sg.PAYMENT_BEHAVIOR_SQL,
+    "seller_performance": sg.SELLER_PERFORMANCE_SQL,
+    "state_pair_matrix": sg.STATE_PAIR_MATRIX_SQL,
 }
