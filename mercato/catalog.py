@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.plans import business as b
+from mercato.plans import orders as od
 from mercato.plans import segments as sg
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -63,6 +64,20 @@ JOBS: dict[str, Job] = {
     "payment_behavior": sg.payment_behavior,
     "seller_performance": sg.seller_performance,
     "state_pair_matrix": sg.state_pair_matrix,
+    "order_item_totals": od.order_item_totals,
+    "order_payment_totals": od.order_payment_totals,
+    "order_payment_type_counts": od.order_payment_type_counts,
+    "order_review_summary": od.order_review_summary,
+    "order_main_category": od.order_main_category,
+    "order_main_seller_state": od.order_main_seller_state,
+    "product_categories_resolved": od.product_categories_resolved,
+    "order_timing_features": od.order_timing_features,
+    "order_state_and_ratios": od.order_state_and_ratios,
+    "geolocation_by_prefix": od.geolocation_by_prefix,
+    "kpi_snapshot": od.kpi_snapshot,
+    "measures_overall": od.measures_overall,
+    "measures_by_state": od.measures_by_state,
+    "master_orders": od.master_orders,
 }
 
 REFERENCE_SQL: dict[str, str] = {
@@ -112,4 +127,17 @@ REFERENCE_SQL: dict[str, str] = {
     "payment_behavior": sg.PAYMENT_BEHAVIOR_SQL,
     "seller_performance": sg.SELLER_PERFORMANCE_SQL,
     "state_pair_matrix": sg.STATE_PAIR_MATRIX_SQL,
+    "order_item_totals": od.ORDER_ITEM_TOTALS_SQL,
+    "order_payment_totals": od.ORDER_PAYMENT_TOTALS_SQL,
+    "order_payment_type_counts": od.ORDER_PAYMENT_TYPE_COUNTS_SQL,
+    "order_review_summary": od.ORDER_REVIEW_SUMMARY_SQL,
+    "order_main_category": od.ORDER_MAIN_CATEGORY_SQL,
+    "order_main_seller_state": od.ORDER_MAIN_SELLER_STATE_SQL,
+    "product_categories_resolved": od.PRODUCT_CATEGORIES_RESOLVED_SQL,
+    "order_timing_features": od.ORDER_TIMING_FEATURES_SQL,
+    "order_state_and_ratios": od.ORDER_STATE_AND_RATIOS_SQL,
+    "geolocation_by_prefix": od.GEOLOCATION_BY_PREFIX_SQL,
+    "kpi_snapshot": od.KPI_SNAPSHOT_SQL,
+    "measures_overall": od.MEASURES_OVERALL_SQL,
+    "measures_by_state": od.MEASURES_BY_STATE_SQL,
 }

@@ -32,7 +32,6 @@ def timing_columns() -> dict[str, Column]:
     }
 
 
-TIMING_COLUMN_NAMES = tuple(timing_columns())
 
 
 def order_timing_features(orders: DataFrame) -> DataFrame:
