@@ -12,6 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.plans import business as b
+from mercato.plans import ingest as ig
+from mercato.plans import mart as mt
+from mercato.plans import quality as dq
 from mercato.plans import orders as od
 from mercato.plans import segments as sg
 
@@ -78,6 +81,23 @@ JOBS: dict[str, Job] = {
     "measures_overall": od.measures_overall,
     "measures_by_state": od.measures_by_state,
     "master_orders": od.master_orders,
+    "mart_dim_date": mt.mart_dim_date,
+    "mart_dim_customers": mt.mart_dim_customers,
+    "mart_dim_sellers": mt.mart_dim_sellers,
+    "mart_dim_products": mt.mart_dim_products,
+    "mart_fact_orders": mt.mart_fact_orders,
+    "mart_fact_order_items": mt.mart_fact_order_items,
+    "mart_fact_payments": mt.mart_fact_payments,
+    "mart_fact_reviews": mt.mart_fact_reviews,
+    "star_schema_export": mt.star_schema_export,
+    "dq_primary_keys": dq.dq_primary_keys,
+    "dq_foreign_keys": dq.dq_foreign_keys,
+    "dq_missing": dq.dq_missing,
+    "dq_duplicates": dq.dq_duplicates,
+    "dq_date_sequence": dq.dq_date_sequence,
+    "dq_outliers": dq.dq_outliers,
+    "dq_review_text_profile": dq.dq_review_text_profile,
+    "ingest_raw_tables": ig.ingest_raw_tables,
 }
 
 REFERENCE_SQL: dict[str, str] = {
@@ -140,4 +160,24 @@ REFERENCE_SQL: dict[str, str] = {
     "kpi_snapshot": od.KPI_SNAPSHOT_SQL,
     "measures_overall": od.MEASURES_OVERALL_SQL,
     "measures_by_state": od.MEASURES_BY_STATE_SQL,
+    "mart_dim_date": mt.MART_DIM_DATE_SQL,
+    "mart_dim_customers": mt.MART_DIM_CUSTOMERS_SQL,
+    "mart_dim_sellers": mt.MART_DIM_SELLERS_SQL,
+    "mart_dim_products": mt.MART_DIM_PRODUCTS_SQL,
+    "mart_fact_order_items": mt.MART_FACT_ORDER_ITEMS_SQL,
+    "mart_fact_payments": mt.MART_FACT_PAYMENTS_SQL,
+    "mart_fact_reviews": mt.MART_FACT_REVIEWS_SQL,
+    "star_schema_export": mt.STAR_SCHEMA_EXPORT_SQL,
+    "dq_primary_keys": dq.DQ_PRIMARY_KEYS_SQL,
+    "dq_foreign_keys": dq.DQ_FOREIGN_KEYS_SQL,
+    "dq_missing": dq.DQ_MISSING_SQL,
+    "dq_duplicates": dq.DQ_DUPLICATES_SQL,
+    "dq_date_sequence": dq.DQ_DATE_SEQUENCE_SQL,
+    "dq_outliers": dq.DQ_OUTLIERS_SQL,
+    "dq_review_text_profile": dq.DQ_REVIEW_TEXT_PROFILE_SQL,
+    "ingest_raw_tables": ig.INGEST_RAW_TABLES_SQL,
 }
+
+# Reference SQL that reads the Parquet files directly (to see the source row
+# order) and needs the DuckDB variable ``source_dir`` set to the input folder.
+SQL_NEEDS_SOURCE_DIR = frozenset({"mart_dim_customers", "mart_dim_sellers"})

@@ -15,6 +15,7 @@ from mercato.sources.schemas import TABLE_NAMES
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
+    con.execute(f"SET VARIABLE source_dir = '{source_dir}'")
     for name in TABLE_NAMES:
         path = os.path.join(source_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
