@@ -12,6 +12,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.plans import business as b
+from mercato.plans import model as ml
+from mercato.plans import reports as rp
+from mercato.streaming import daily_totals as sd
+from mercato.streaming import risk_queue as sr
 from mercato.plans import ingest as ig
 from mercato.plans import mart as mt
 from mercato.plans import quality as dq
@@ -98,6 +102,29 @@ JOBS: dict[str, Job] = {
     "dq_outliers": dq.dq_outliers,
     "dq_review_text_profile": dq.dq_review_text_profile,
     "ingest_raw_tables": ig.ingest_raw_tables,
+    "late_risk_model_train": ml.late_risk_model_train,
+    "score_delivered_orders": ml.score_delivered_orders,
+    "model_features": ml.model_features,
+    "model_split": ml.model_split,
+    "feature_medians": ml.feature_medians,
+    "feature_scaling_stats": ml.feature_scaling_stats,
+    "feature_category_modes": ml.feature_category_modes,
+    "feature_onehot_index": ml.feature_onehot_index,
+    "threshold_sweep": ml.threshold_sweep,
+    "best_threshold": ml.best_threshold,
+    "model_auc": ml.model_auc,
+    "roc_curve": ml.roc_curve,
+    "pr_curve": ml.pr_curve,
+    "feature_importance": ml.feature_importance,
+    "model_metrics": ml.model_metrics,
+    "risk_band_counts": ml.risk_band_counts,
+    "late_confusion_matrix": ml.late_confusion_matrix,
+    "sla_risk_queue": ml.sla_risk_queue,
+    "mart_fact_risk_scores": ml.mart_fact_risk_scores,
+    "kpi_summary": rp.kpi_summary,
+    "report_workbook_export": rp.report_workbook_export,
+    "stream_daily_order_totals": sd.stream_daily_order_totals,
+    "stream_risk_queue": sr.stream_risk_queue,
 }
 
 REFERENCE_SQL: dict[str, str] = {
@@ -176,6 +203,9 @@ REFERENCE_SQL: dict[str, str] = {
     "dq_outliers": dq.DQ_OUTLIERS_SQL,
     "dq_review_text_profile": dq.DQ_REVIEW_TEXT_PROFILE_SQL,
     "ingest_raw_tables": ig.INGEST_RAW_TABLES_SQL,
+    "model_split": ml.MODEL_SPLIT_SQL,
+    "report_workbook_export": rp.REPORT_WORKBOOK_EXPORT_SQL,
+    "stream_daily_order_totals": sd.STREAM_DAILY_ORDER_TOTALS_SQL,
 }
 
 # Reference SQL that reads the Parquet files directly (to see the source row
