@@ -47,3 +47,9 @@ def feature_table(t) -> DataFrame:
         cols.append(expr.cast("double").alias(name))
     cols += [F.col(c) for c in CATEGORICAL_FEATURES]
     return base.select(*cols)
+
+
+def delivered_labels(orders: DataFrame) -> DataFrame:
+    """order_id and label of every delivered order, from the order headers alone."""
+    return (orders.filter(F.col("order_status") == "delivered")
+            .select("order_id", late_flag().alias(LABEL)))

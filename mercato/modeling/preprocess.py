@@ -31,6 +31,7 @@ class FittedPrep:
     means: dict[str, float]
     stds: dict[str, float]
     modes: dict[str, str | None]
+    mode_values: dict[str, int]
 
 
 def feature_medians(train: DataFrame) -> DataFrame:
@@ -65,9 +66,23 @@ def fit_prep(train: DataFrame) -> FittedPrep:
     """Compute the fill and scale parameters; only a few numbers per feature reach the driver."""
     med = {r["feature"]: r["median"] for r in feature_medians(train).collect()}
     sc = scaling_stats(train, med).collect()
-    modes = {r["feature"]: r["mode"] for r in category_modes(train).collect()}
+    mode_rows = category_modes(train).collect()
     return FittedPrep(medians=med, means={r["feature"]: r["mean"] for r in sc},
-                      stds={r["feature"]: r["std"] for r in sc}, modes=modes)
+                      stds={r["feature"]: r["std"] for r in sc},
+                      modes={r["feature"]: r["mode"] for r in mode_rows},
+                      mode_values={r["feature"]: r["values"] for r in mode_rows})
+
+
+def prep_tables(spark, p: FittedPrep) -> dict[str, DataFrame]:
+    """The fitted values as small tables (medians, scaling, modes)."""
+    return {
+        "medians": spark.createDataFrame([(c, p.medians.get(c)) for c in NUMERIC_FEATURES],
+                                         "feature string, median double"),
+        "scaling": spark.createDataFrame([(c, p.means.get(c), p.stds.get(c)) for c in NUMERIC_FEATURES],
+                                         "feature string, mean double, std double"),
+        "modes": spark.createDataFrame([(c, p.modes.get(c), p.mode_values.get(c)) for c in CATEGORICAL_FEATURES],
+                                       "feature string, mode string, values bigint"),
+    }
 
 
 def _num(v: float | None) -> str:

@@ -24,9 +24,10 @@ def stratified_split(df: DataFrame, label: str = "label", seed: int = SEED,
     keyed = df.select("order_id", F.col(label).cast("int").alias("label"),
                       F.xxhash64("order_id", F.lit(seed)).alias("_h"),
                       F.lit(1).cast("long").alias("_one"))
-    sizes = keyed.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    n0 = sizes.select(F.coalesce(F.sum(F.when(F.col("label") == 0, F.col("n"))), F.lit(0))).scalar()
-    n1 = sizes.select(F.coalesce(F.sum(F.when(F.col("label") == 1, F.col("n"))), F.lit(0))).scalar()
+    # Both class sizes from one scalar subquery (computed once, shipped to every task).
+    sizes = keyed.agg(F.struct(F.count_if(F.col("label") == 0).alias("n0"),
+                               F.count_if(F.col("label") == 1).alias("n1"))).scalar()
+    n0, n1 = sizes.getField("n0"), sizes.getField("n1")
     ranked = running_totals(keyed, [F.asc("label"), F.asc("_h"), F.asc("order_id")], ["_one"])
     pos = F.col("_one_cum") - F.when(F.col("label") == 1, n0).otherwise(F.lit(0))
     n = F.when(F.col("label") == 1, n1).otherwise(n0)

@@ -9,6 +9,9 @@ reports then read the stored artefacts instead of training again.
 from __future__ import annotations
 
 import json
+import logging
+import time
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -18,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.modeling import preprocess as pp
-from mercato.modeling.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, feature_table
+from mercato.modeling.features import (CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, delivered_labels,
+                                      feature_table)
 from mercato.modeling.split import stratified_split
 from mercato.operators.evaluation import best_threshold, exact_auc, threshold_sweep
 from mercato.sources import files
@@ -33,6 +37,15 @@ MODEL_TABLES = ("order_headers", "customers", "order_items", "order_payments", "
                 "sellers", "category_translation")
 RUN_FORMAT = 1
 
+log = logging.getLogger(__name__)
+
+
+@contextmanager
+def _step(name: str):
+    start = time.perf_counter()
+    yield
+    log.info("late-risk training: %s took %.2fs", name, time.perf_counter() - start)
+
 
 @dataclass
 class Run:
@@ -71,33 +84,42 @@ def train_late_risk(spark: SparkSession, source_dir: str) -> Run:
     root = run_root(spark, source_dir)
     t = read_tables(spark, source_dir)
 
-    # Features with split membership, stored once: every later pass reads the files.
-    feats = feature_table(t)
-    split = stratified_split(feats.select("order_id", LABEL))
-    table = feats.join(split.select("order_id", "is_test"), "order_id")
-    write_table(table, f"{root}/features")
+    # The split needs only ids and labels of delivered orders, read from the
+    # order headers; it is stored, then joined to the features, and the
+    # features with split membership are stored once: every later pass reads
+    # the files instead of recomputing the joins.
+    with _step("split"):
+        write_table(stratified_split(delivered_labels(t.order_headers)), f"{root}/split")
+    split = spark.read.parquet(f"{root}/split")
+    table = feature_table(t).join(split.select("order_id", "is_test"), "order_id")
+    with _step("features"):
+        write_table(table, f"{root}/features")
     table = spark.read.parquet(f"{root}/features")
     train = table.filter(F.col("is_test") == 0)
     test = table.filter(F.col("is_test") == 1)
 
-    prep = pp.fit_prep(train)
-    prep_model = pp.fit_prep_model(train, prep)
-    write_table(pp.feature_medians(train), f"{root}/prep/medians")
-    write_table(pp.scaling_stats(train, prep.medians), f"{root}/prep/scaling")
-    write_table(pp.category_modes(train), f"{root}/prep/modes")
+    with _step("preprocessing fit"):
+        prep = pp.fit_prep(train)
+        prep_model = pp.fit_prep_model(train, prep)
+        # The fitted values are a few numbers per feature: store them as collected.
+        for part, df in pp.prep_tables(spark, prep).items():
+            write_table(df, f"{root}/prep/{part}")
 
     weighted = balanced_weights(prep_model.transform(train))
-    write_table(weighted.select("order_id", LABEL, "class_weight", pp.FEATURES_VECTOR), f"{root}/train_matrix")
+    with _step("training matrix"):
+        write_table(weighted.select("order_id", LABEL, "class_weight", pp.FEATURES_VECTOR), f"{root}/train_matrix")
     matrix = spark.read.parquet(f"{root}/train_matrix").cache()
     n_train = matrix.count()
 
-    rf = RandomForestClassifier(labelCol=LABEL, featuresCol=pp.FEATURES_VECTOR, weightCol="class_weight",
-                                **RF_PARAMS).fit(matrix)
+    with _step("random forest"):
+        rf = RandomForestClassifier(labelCol=LABEL, featuresCol=pp.FEATURES_VECTOR, weightCol="class_weight",
+                                    **RF_PARAMS).fit(matrix)
     # sklearn's C = 1 on a weighted sum of losses equals Spark's regParam = 1 / sum(weights)
     # on their weighted mean; balanced weights sum to the number of training rows.
-    logit = LogisticRegression(labelCol=LABEL, featuresCol=pp.FEATURES_VECTOR, weightCol="class_weight",
-                               maxIter=LOGIT_MAX_ITER, regParam=1.0 / max(n_train, 1),
-                               elasticNetParam=0.0, standardization=False).fit(matrix)
+    with _step("logistic regression"):
+        logit = LogisticRegression(labelCol=LABEL, featuresCol=pp.FEATURES_VECTOR, weightCol="class_weight",
+                                   maxIter=LOGIT_MAX_ITER, regParam=1.0 / max(n_train, 1),
+                                   elasticNetParam=0.0, standardization=False).fit(matrix)
     matrix.unpersist()
 
     rf_model = PipelineModel(stages=prep_model.stages + [rf])
@@ -105,18 +127,22 @@ def train_late_risk(spark: SparkSession, source_dir: str) -> Run:
     test_scores = (_score(rf_model, test).select("order_id", LABEL, F.col("score").alias("rf_score"))
                    .join(_score(logit_model, test).select("order_id", F.col("score").alias("logit_score")),
                          "order_id"))
-    write_table(test_scores, f"{root}/test_scores")
+    with _step("test scores"):
+        write_table(test_scores, f"{root}/test_scores")
     test_scores = spark.read.parquet(f"{root}/test_scores")
 
-    rf_auc = exact_auc(test_scores, "rf_score", LABEL).first()["auc"]
-    logit_auc = exact_auc(test_scores, "logit_score", LABEL).first()["auc"]
+    with _step("auc"):
+        rf_auc = exact_auc(test_scores, "rf_score", LABEL).first()["auc"]
+        logit_auc = exact_auc(test_scores, "logit_score", LABEL).first()["auc"]
     use_rf = (rf_auc if rf_auc is not None else -1.0) >= (logit_auc if logit_auc is not None else -1.0)
     selected, name = (rf_model, "RandomForest") if use_rf else (logit_model, "LogisticRegression")
     score_col = "rf_score" if use_rf else "logit_score"
-    selected.write().overwrite().save(f"{root}/model")
+    with _step("save model"):
+        selected.write().overwrite().save(f"{root}/model")
 
     sweep = threshold_sweep(test_scores, score_col, LABEL)
-    write_table(sweep, f"{root}/thresholds")
+    with _step("threshold sweep"):
+        write_table(sweep, f"{root}/thresholds")
     sweep = spark.read.parquet(f"{root}/thresholds")
     best = best_threshold(sweep).first()
 
@@ -146,7 +172,8 @@ def train_late_risk(spark: SparkSession, source_dir: str) -> Run:
         F.col("score").alias("late_risk_score"),
         (F.col("score") >= F.lit(best["threshold"])).cast("int").alias("late_risk_flag"),
         F.col("is_test").cast("int").alias("is_test"))
-    write_table(scored, f"{root}/scores")
+    with _step("scoring"):
+        write_table(scored, f"{root}/scores")
 
     files.write_text(spark, f"{root}/_RUN", json.dumps({"fingerprint": input_fingerprint(spark, source_dir),
                                                         "metrics": metrics}))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.sources.schemas import TABLE_KEYS, TABLE_NAMES
-from mercato.sources.sinks import output_dir, write_table
+from mercato.sources.sinks import output_dir, write_counted
 from mercato.sources.tables import read_table
 
 
@@ -21,22 +21,16 @@ def ingest_raw_tables(spark: SparkSession, source_dir: str, fmt: str = "parquet"
     counts what was actually stored.
     """
     target = target_dir or output_dir(spark, source_dir, "ingest")
-    reports = []
+    rows = []
     for name in TABLE_NAMES:
         df = read_table(spark, source_dir, name, fmt)
         key = F.col(TABLE_KEYS[name])
-        good_path, bad_path = f"{target}/tables/{name}", f"{target}/quarantine/{name}"
-        write_table(df.filter(key.isNotNull()), good_path)
-        write_table(df.filter(key.isNull()).select(F.lit(name).alias("table_name"), "*"), bad_path)
-        written = spark.read.parquet(good_path).select(F.count(F.lit(1))).scalar()
-        rejected = spark.read.parquet(bad_path).select(F.count(F.lit(1))).scalar()
-        reports.append(spark.range(1).select(
-            F.lit(name).alias("table_name"), (written + rejected).alias("rows_in"),
-            rejected.alias("rows_rejected"), written.alias("rows_written")))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+        written = write_counted(df.filter(key.isNotNull()), f"{target}/tables/{name}")
+        rejected = write_counted(df.filter(key.isNull()).select(F.lit(name).alias("table_name"), "*"),
+                                 f"{target}/quarantine/{name}")
+        rows.append((name, written + rejected, rejected, written))
+    return spark.createDataFrame(rows, "table_name string, rows_in bigint, rows_rejected bigint, "
+                                       "rows_written bigint")
 
 
 INGEST_RAW_TABLES_SQL = "\nUNION ALL\n".join(

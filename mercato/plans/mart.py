@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.columns import SUM_MONEY, days_between, late_flag, most_frequent
 from mercato.plans.business import DAYS_SQL
-from mercato.sources.sinks import output_dir, write_table
+from mercato.sources.sinks import counts_frame, output_dir, write_counted
 from mercato.sources.tables import read_tables
 
 ROW_ORDER = "_source_order"
@@ -205,14 +205,9 @@ def star_schema_export(spark: SparkSession, source_dir: str) -> DataFrame:
         "dim_products": dim_products(t),
         "fact_orders": fact_orders(t),
     }
-    counts = None
-    for name in STAR_TABLES:
-        path = output_dir(spark, source_dir, "star", name)
-        write_table(frames[name], path)
-        c = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows")
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+    counts = {name: write_counted(frames[name], output_dir(spark, source_dir, "star", name))
+              for name in STAR_TABLES}
+    return counts_frame(spark, "table_name", counts)
 
 
 STAR_SCHEMA_EXPORT_SQL = """

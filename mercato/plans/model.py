@@ -10,14 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import late_flag
-from mercato.modeling import preprocess as pp
-from mercato.modeling.features import CATEGORICAL_FEATURES, LABEL, feature_table
+from mercato.modeling.features import CATEGORICAL_FEATURES, LABEL, delivered_labels, feature_table
 from mercato.modeling.split import stratified_split
 from mercato.modeling.train import METRICS_SCHEMA, load_run, metrics_frame, train_late_risk
 from mercato.operators import evaluation as ev
 from mercato.operators.prefix import dense_positions
-from mercato.sources.sinks import output_dir, write_and_read, write_json_document, write_table
+from mercato.sources.sinks import output_dir, write_and_read, write_json_document
 from mercato.sources.tables import read_tables
 
 RISK_LEVELS = (("Low", 0.4), ("Medium", 0.6))  # below 0.4 Low, below 0.6 Medium, else High
@@ -42,15 +40,10 @@ def model_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return feature_table(read_tables(spark, source_dir))
 
 
-def _delivered_labels(t) -> DataFrame:
-    return (t.order_headers.filter(F.col("order_status") == "delivered")
-            .select("order_id", late_flag().alias(LABEL)))
-
-
 def model_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the stratified 80/20 split membership and report class-by-split counts."""
     t = read_tables(spark, source_dir)
-    membership = write_and_read(stratified_split(_delivered_labels(t)),
+    membership = write_and_read(stratified_split(delivered_labels(t.order_headers)),
                                 output_dir(spark, source_dir, "model_split"))
     return (membership.groupBy("label", F.when(F.col("is_test") == 1, "test").otherwise("train").alias("split"))
             .agg(F.count(F.lit(1)).alias("rows"))
@@ -68,12 +61,6 @@ ORDER BY 1, 2
 """
 
 
-def _training_rows(t) -> DataFrame:
-    feats = feature_table(t)
-    split = stratified_split(feats.select("order_id", LABEL))
-    return feats.join(split.filter(F.col("is_test") == 0).select("order_id"), "order_id")
-
-
 def feature_medians(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact median of each numeric feature over the training rows (as fitted by the stored run)."""
     return spark.read.parquet(load_run(spark, source_dir).path("prep/medians")).orderBy("feature")

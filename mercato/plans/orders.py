@@ -208,14 +208,14 @@ def build_master(spark: SparkSession, source_dir: str) -> DataFrame:
 def master_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the order-level master table, partitioned by purchase month.
 
-    Rows are range-partitioned by purchase time before the write, so each
-    task writes one contiguous stretch of months and the month folders get
-    few, large files.  Returns a scan of the stored table.
+    The ``rebalance`` hint lets adaptive execution cut the rows into write
+    tasks of the advisory size by month: month folders get few, large files,
+    and a busy month is split over several tasks instead of one.  Returns a
+    scan of the stored table.
     """
     master = build_master(spark, source_dir)
     path = output_dir(spark, source_dir, "master_orders")
-    ordered = master.repartitionByRange("order_purchase_timestamp")
-    return write_and_read(ordered, path, partition_by=["purchase_ym"])
+    return write_and_read(master.hint("rebalance", "purchase_ym"), path, partition_by=["purchase_ym"])
 
 
 # ----------------------------------------------------------------------- KPIs

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.operators.stats import exact_quantiles
+from mercato.operators.stats import grouped_quantiles
 from mercato.sources.schemas import PRIMARY_KEYS, TABLE_NAMES
 from mercato.sources.tables import read_tables
 
@@ -203,30 +203,31 @@ OUTLIER_COLUMNS = (("order_items", "price"), ("order_items", "freight_value"),
                    ("order_payments", "payment_value"))
 
 
-def fence_report(df: DataFrame, column: str, name: str) -> DataFrame:
-    """Exact quartiles, 1.5 IQR fences and the count of values outside them.
+def fence_report(values: DataFrame) -> DataFrame:
+    """Exact quartiles, 1.5 IQR fences and outlier counts per ``column_name``.
 
-    The quartiles are scalar subqueries; they are projected next to each
-    value first and then counted in one aggregation.
+    ``values`` is long form (column_name, v).  The quartiles of all columns
+    come from one grouped quantile pass; the fences (one row per column) are
+    broadcast back to the values for a single counting aggregation.
     """
-    q = exact_quantiles(df, column, [0.25, 0.75])
-    q1 = q.select("q0").scalar()
-    q3 = q.select("q1").scalar()
-    v = F.col(column).cast("double")
-    fenced = df.select(v.alias("v"), q1.alias("q1"), q3.alias("q3")).select(
-        "v", "q1", "q3", (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lower"),
-        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("upper"))
-    return fenced.agg(F.lit(name).alias("column_name"), F.count("v").alias("values"),
-                      F.first("q1").alias("q1"), F.first("q3").alias("q3"),
-                      F.first("lower").alias("lower"), F.first("upper").alias("upper"),
-                      F.count_if((F.col("v") < F.col("lower")) | (F.col("v") > F.col("upper")))
-                      .alias("outliers"))
+    q = grouped_quantiles(values, "column_name", "v", [0.25, 0.75]).select(
+        "column_name", F.col("q0").alias("q1"), F.col("q1").alias("q3"))
+    fences = q.select("*", (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lower"),
+                      (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("upper"))
+    v = F.col("v")
+    return (values.filter(v.isNotNull()).join(F.broadcast(fences), "column_name")
+            .groupBy("column_name")
+            .agg(F.count(F.lit(1)).alias("values"), F.first("q1").alias("q1"), F.first("q3").alias("q3"),
+                 F.first("lower").alias("lower"), F.first("upper").alias("upper"),
+                 F.count_if((v < F.col("lower")) | (v > F.col("upper"))).alias("outliers")))
 
 
 def dq_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Amounts outside the interquartile fences for item price, freight and payment value."""
     t = read_tables(spark, source_dir)
-    return _stack([fence_report(t.table(tb), c, f"{tb}.{c}") for tb, c in OUTLIER_COLUMNS])
+    values = _stack([t.table(tb).select(F.lit(f"{tb}.{c}").alias("column_name"), F.col(c).cast("double").alias("v"))
+                     for tb, c in OUTLIER_COLUMNS])
+    return fence_report(values).orderBy("column_name")
 
 
 DQ_OUTLIERS_SQL = "\nUNION ALL\n".join(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mercato.modeling.train import load_run
 from mercato.plans import orders as od
 from mercato.plans import segments as sg
-from mercato.sources.sinks import output_dir, write_csv
+from mercato.sources.sinks import counts_frame, output_dir, write_counted
 from mercato.sources.tables import read_tables
 
 MASTER_SAMPLE_ROWS = 50_000
@@ -64,14 +64,11 @@ def report_workbook_export(spark: SparkSession, source_dir: str) -> DataFrame:
         "review_late": sg.late_by_review_score(spark, source_dir),
         "monthly_revenue": sg.monthly_revenue_filled(spark, source_dir),
     }
-    counts = None
-    for name in SHEETS:
-        path = output_dir(spark, source_dir, "workbook", name)
-        write_csv(sheets[name], path)
-        c = (spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(path)
-             .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("sheet"), "rows"))
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+    csv = {"header": "true", "escape": '"'}
+    counts = {name: write_counted(sheets[name], output_dir(spark, source_dir, "workbook", name), fmt="csv",
+                                  options=csv)
+              for name in SHEETS}
+    return counts_frame(spark, "sheet", counts)
 
 
 REPORT_WORKBOOK_EXPORT_SQL = """

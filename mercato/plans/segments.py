@@ -13,7 +13,7 @@ from itertools import product as pairs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import SUM_MONEY, days_between, late_flag, safe_divide
+from mercato.functions.columns import SUM_MONEY, days_between, late_flag
 from mercato.operators.order_aggregates import (order_item_sums, order_main_seller_state,
                                                 order_review_score)
 from mercato.operators.prefix import rank_desc
@@ -346,27 +346,33 @@ def _order_measures(t) -> DataFrame:
             .select(*[F.col(m).cast("double").alias(m) for m in CORRELATION_MEASURES]))
 
 
-def pearson(x: str, y: str) -> F.Column:
-    """Pearson r over rows where both are non-null; null for < 2 rows or zero variance."""
-    xs = F.when(F.col(y).isNotNull(), F.col(x))
-    ys = F.when(F.col(x).isNotNull(), F.col(y))
-    denom = F.nullif(F.stddev_samp(xs) * F.stddev_samp(ys), F.lit(0.0))
-    return F.try_divide(F.covar_samp(x, y), denom)
-
-
 def numeric_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairwise Pearson correlation of eight order measures in long form (64 rows).
 
-    All pairs are computed in a single aggregation pass over the orders.
+    Each order row is unpivoted into one (pair, x, y) row per unordered pair
+    of measures, and one grouped aggregation computes every r: the buffers
+    are a few moments per pair, combined map-side.  r is null for fewer than
+    two complete pairs or a zero variance.  Each unordered pair is computed
+    once and emitted in both orders, so r is exactly symmetric.
     """
     t = read_tables(spark, source_dir)
     m = CORRELATION_MEASURES
-    stats = _order_measures(t).agg(*[pearson(m[i], m[j]).alias(f"r_{i}_{j}")
-                                     for i in range(len(m)) for j in range(i, len(m))])
-    rows = [F.struct(F.lit(m[i]).alias("var_x"), F.lit(m[j]).alias("var_y"),
-                     F.col(f"r_{min(i, j)}_{max(i, j)}").alias("r"))
-            for i, j in pairs(range(len(m)), repeat=2)]
-    return stats.select(F.inline(F.array(*rows)))
+    unordered = [(m[i], m[j]) for i in range(len(m)) for j in range(i, len(m))]
+    long = _order_measures(t).select(F.inline(F.array(*[
+        F.struct(F.lit(x).alias("var_x"), F.lit(y).alias("var_y"), F.col(x).alias("x"), F.col(y).alias("y"))
+        for x, y in unordered])))
+    xs = F.when(F.col("y").isNotNull(), F.col("x"))
+    ys = F.when(F.col("x").isNotNull(), F.col("y"))
+    denom = F.nullif(F.stddev_samp(xs) * F.stddev_samp(ys), F.lit(0.0))
+    r = long.groupBy("var_x", "var_y").agg(F.try_divide(F.covar_samp("x", "y"), denom).alias("r"))
+    same = F.array(F.struct(F.col("var_x"), F.col("var_y"), F.col("r")))
+    both = F.array(F.struct(F.col("var_x"), F.col("var_y"), F.col("r")),
+                   F.struct(F.col("var_y").alias("var_x"), F.col("var_x").alias("var_y"), F.col("r")))
+    order = {name: i for i, name in enumerate(m)}
+    pos = F.element_at(F.create_map(*[x for k, v in order.items() for x in (F.lit(k), F.lit(v))]), F.col("var_x"))
+    pos_y = F.element_at(F.create_map(*[x for k, v in order.items() for x in (F.lit(k), F.lit(v))]), F.col("var_y"))
+    return (r.select(F.inline(F.when(F.col("var_x") == F.col("var_y"), same).otherwise(both)))
+            .orderBy(pos, pos_y))
 
 
 def _correlation_sql() -> str:

@@ -11,7 +11,8 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mercato.session import work_path
@@ -66,3 +67,26 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     """
     write_table(df, path, partition_by)
     return df.sparkSession.read.parquet(path)
+
+
+def write_counted(df: DataFrame, path: str, fmt: str = "parquet",
+                  partition_by: list[str] | None = None, options: dict[str, str] | None = None) -> int:
+    """Write ``df`` and return the number of rows written.
+
+    The count is an observed metric of the write itself, so the table is
+    not read a second time to count it.
+    """
+    obs = Observation()
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt)
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
+    return int(obs.get["rows"])
+
+
+def counts_frame(spark: SparkSession, name_column: str, counts: dict[str, int],
+                 count_column: str = "rows") -> DataFrame:
+    """A small report table with one row per written table."""
+    return spark.createDataFrame(list(counts.items()), f"{name_column} string, {count_column} bigint")
