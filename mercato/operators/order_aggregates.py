@@ -23,12 +23,15 @@ def resolve_product_categories(products: DataFrame, translation: DataFrame) -> D
     """Every product with its display category.
 
     ``product_category`` is the English name, else the raw name, else
-    'unknown'.  The translation list has a fixed size (one row per category
-    name, it does not grow with the data), so it is broadcast.
+    'unknown'.  The join carries no broadcast hint: Spark broadcasts the
+    translation list only while its measured size stays under
+    ``spark.sql.autoBroadcastJoinThreshold`` (statically from the file size,
+    or at run time by adaptive execution) and falls back to a sort-merge
+    join beyond it.
     """
     names = translation.select("product_category_name", "product_category_name_english")
     return (products
-            .join(F.broadcast(names), "product_category_name", "left")
+            .join(names, "product_category_name", "left")
             .select("product_id", "product_category_name", "product_category_name_english",
                     F.coalesce("product_category_name_english", "product_category_name",
                                F.lit("unknown")).alias("product_category")))
@@ -42,7 +45,7 @@ def item_categories(items: DataFrame, products: DataFrame, translation: DataFram
     """
     names = translation.select("product_category_name", "product_category_name_english")
     cats = (products.select("product_id", "product_category_name")
-            .join(F.broadcast(names), "product_category_name", "left")
+            .join(names, "product_category_name", "left")
             .select("product_id",
                     F.coalesce("product_category_name_english",
                                "product_category_name").alias("item_category")))

@@ -85,7 +85,7 @@ WHERE rn = 1
 
 def dim_products(t) -> DataFrame:
     names = t.category_translation.select("product_category_name", "product_category_name_english")
-    return (t.products.join(F.broadcast(names), "product_category_name", "left")
+    return (t.products.join(names, "product_category_name", "left")
             .select("product_id",
                     F.coalesce("product_category_name_english", "product_category_name",
                                F.lit("unknown")).alias("product_category"),

@@ -143,7 +143,7 @@ def late_by_category(spark: SparkSession, source_dir: str, min_orders: int = 300
     t = read_tables(spark, source_dir)
     names = t.category_translation.select("product_category_name", "product_category_name_english")
     cats = (t.products.select("product_id", "product_category_name")
-            .join(F.broadcast(names), "product_category_name", "left")
+            .join(names, "product_category_name", "left")
             .select("product_id", F.coalesce("product_category_name_english", "product_category_name",
                                              F.lit("unknown")).alias("product_category")))
     return (t.order_items.select("order_id", "product_id")

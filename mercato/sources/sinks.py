@@ -11,8 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from mercato.session import work_path
@@ -71,19 +70,26 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
 
 def write_counted(df: DataFrame, path: str, fmt: str = "parquet",
                   partition_by: list[str] | None = None, options: dict[str, str] | None = None) -> int:
-    """Write ``df`` and return the number of rows written.
+    """Write ``df`` and return the number of rows stored.
 
-    The count is an observed metric of the write itself, so the table is
-    not read a second time to count it.
+    The rows are counted on the stored files; for Parquet that count reads
+    only the row-group footers.  (An observed metric on the write would
+    save that scan, but in this Spark version a session that has used
+    ``DataFrame.observe`` can no longer serialize some later ML closures.)
     """
-    obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt)
+    writer = df.write.mode("overwrite").format(fmt)
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    return int(obs.get["rows"])
+    reader = df.sparkSession.read.format(fmt).options(**(options or {}))
+    if fmt == "csv":
+        # Quoted text may hold line breaks: parse whole records, not lines.
+        reader = reader.option("multiLine", "true")
+    if fmt not in ("parquet", "orc"):
+        reader = reader.schema(df.schema)
+    return reader.load(path).count()
 
 
 def counts_frame(spark: SparkSession, name_column: str, counts: dict[str, int],
