@@ -30,8 +30,12 @@ from mercato.sources.schemas import TABLE_NAMES
 from mercato.sources.sinks import output_dir, write_json_document, write_table
 from mercato.sources.tables import read_tables, table_path
 
+# Forest settings.  Keeping each row's node id cached (checkpointed every 10
+# levels below the shared work folder) and giving each pass more memory for
+# node statistics means fewer, cheaper passes over the training rows.
 RF_PARAMS = dict(numTrees=250, maxDepth=12, minInstancesPerNode=3, featureSubsetStrategy="sqrt",
-                 seed=42, subsamplingRate=1.0, maxBins=32)
+                 seed=42, subsamplingRate=1.0, maxBins=32, cacheNodeIds=True, checkpointInterval=10,
+                 maxMemoryInMB=1024)
 LOGIT_MAX_ITER = 1000
 MODEL_TABLES = ("order_headers", "customers", "order_items", "order_payments", "products",
                 "sellers", "category_translation")

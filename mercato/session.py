@@ -39,6 +39,19 @@ def build_session(app_name: str = "mercato", master: str | None = None,
     return spark
 
 
+# Session key that records the work folder when ``spark.checkpoint.dir`` is
+# unset; the checkpoint setting itself is fixed once the context is up.
+WORK_DIR_KEY = "mercato.work.dir"
+
+
+def use_work_dir(spark: SparkSession, root: str) -> str:
+    """Record ``root`` as this session's work folder (for sessions without a checkpoint setting)."""
+    spark.conf.set(WORK_DIR_KEY, root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for intermediate tables, models and stream state.
 
@@ -46,10 +59,9 @@ def work_root(spark: SparkSession) -> str:
     all executors can reach.  Only when the setting is absent (a local test
     session) a fresh folder is made and recorded in the session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(WORK_DIR_KEY, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="mercato-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        return use_work_dir(spark, tempfile.mkdtemp(prefix="mercato-"))
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

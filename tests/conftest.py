@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from mercato.session import build_session
+from mercato.session import build_session, use_work_dir
 
 
 def data_root() -> str:
@@ -18,7 +18,7 @@ def spark():
     extra = {"spark.driver.memory": "8g", "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8"}
     s = build_session("mercato-tests", master="local[8]", shuffle_partitions=8, extra=extra)
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="mercato-tests-"))
+        use_work_dir(s, tempfile.mkdtemp(prefix="mercato-tests-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
