@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.sources.schemas import TABLE_KEYS, TABLE_NAMES
-from mercato.sources.sinks import output_dir, write_counted
+from mercato.sources.sinks import output_dir, run_concurrently, write_counted
 from mercato.sources.tables import read_table
 
 
@@ -21,14 +23,17 @@ def ingest_raw_tables(spark: SparkSession, source_dir: str, fmt: str = "parquet"
     counts what was actually stored.
     """
     target = target_dir or output_dir(spark, source_dir, "ingest")
-    rows = []
+    jobs = {}
     for name in TABLE_NAMES:
         df = read_table(spark, source_dir, name, fmt)
         key = F.col(TABLE_KEYS[name])
-        written = write_counted(df.filter(key.isNotNull()), f"{target}/tables/{name}")
-        rejected = write_counted(df.filter(key.isNull()).select(F.lit(name).alias("table_name"), "*"),
-                                 f"{target}/quarantine/{name}")
-        rows.append((name, written + rejected, rejected, written))
+        jobs[(name, "written")] = partial(write_counted, df.filter(key.isNotNull()), f"{target}/tables/{name}")
+        jobs[(name, "rejected")] = partial(
+            write_counted, df.filter(key.isNull()).select(F.lit(name).alias("table_name"), "*"),
+            f"{target}/quarantine/{name}")
+    counts = run_concurrently(spark, jobs)
+    rows = [(name, counts[(name, "written")] + counts[(name, "rejected")], counts[(name, "rejected")],
+             counts[(name, "written")]) for name in TABLE_NAMES]
     return spark.createDataFrame(rows, "table_name string, rows_in bigint, rows_rejected bigint, "
                                        "rows_written bigint")
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import SUM_MONEY, days_between, late_flag, most_frequent
 from mercato.plans.business import DAYS_SQL
-from mercato.sources.sinks import counts_frame, output_dir, write_counted
+from mercato.sources.sinks import counts_frame, output_dir, run_concurrently, write_counted
 from mercato.sources.tables import read_tables
 
 ROW_ORDER = "_source_order"
@@ -205,8 +207,9 @@ def star_schema_export(spark: SparkSession, source_dir: str) -> DataFrame:
         "dim_products": dim_products(t),
         "fact_orders": fact_orders(t),
     }
-    counts = {name: write_counted(frames[name], output_dir(spark, source_dir, "star", name))
-              for name in STAR_TABLES}
+    counts = run_concurrently(spark, {
+        name: partial(write_counted, frames[name], output_dir(spark, source_dir, "star", name))
+        for name in STAR_TABLES})
     return counts_frame(spark, "table_name", counts)
 
 

@@ -6,13 +6,15 @@ readable by any spreadsheet tool) rather than a single-machine binary file.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.modeling.train import load_run
 from mercato.plans import orders as od
 from mercato.plans import segments as sg
-from mercato.sources.sinks import counts_frame, output_dir, write_counted
+from mercato.sources.sinks import counts_frame, output_dir, run_concurrently, write_counted
 from mercato.sources.tables import read_tables
 
 MASTER_SAMPLE_ROWS = 50_000
@@ -65,9 +67,10 @@ def report_workbook_export(spark: SparkSession, source_dir: str) -> DataFrame:
         "monthly_revenue": sg.monthly_revenue_filled(spark, source_dir),
     }
     csv = {"header": "true", "escape": '"'}
-    counts = {name: write_counted(sheets[name], output_dir(spark, source_dir, "workbook", name), fmt="csv",
-                                  options=csv)
-              for name in SHEETS}
+    counts = run_concurrently(spark, {
+        name: partial(write_counted, sheets[name], output_dir(spark, source_dir, "workbook", name), fmt="csv",
+                      options=csv)
+        for name in SHEETS})
     return counts_frame(spark, "sheet", counts)
 
 

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
+from pyspark.util import inheritable_thread_target
 
 from mercato.session import work_path
 
@@ -92,6 +94,24 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet",
     return reader.load(path).count()
 
 
+# Independent writes submitted at the same time.  Each is its own Spark job;
+# running a few together lets small tables share the executors instead of
+# each one leaving most of them idle while it runs alone.
+CONCURRENT_WRITES = 4
+
+
+def run_concurrently(spark: SparkSession, jobs: dict, workers: int = CONCURRENT_WRITES) -> dict:
+    """Run independent write jobs side by side; the results keep the keys and order of ``jobs``.
+
+    Each job runs with the calling thread's job properties and session tags.
+    The first failure is raised once all submitted jobs have ended.
+    """
+    carry = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(jobs)))) as pool:
+        futures = {name: pool.submit(carry(job)) for name, job in jobs.items()}
+    return {name: future.result() for name, future in futures.items()}
+
+
 def counts_frame(spark: SparkSession, name_column: str, counts: dict[str, int],
                  count_column: str = "rows") -> DataFrame:
     """A small report table with one row per written table."""
