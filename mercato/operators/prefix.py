@@ -3,7 +3,8 @@
 A window with ``orderBy`` and no ``partitionBy`` moves every row to one
 task.  ``running_totals`` instead range-partitions the rows by the sort key,
 sums each key range locally, and adds to every range the totals of the
-ranges before it.  The per-range totals have one row per partition, so the
+ranges before it.  The range-numbered rows are stored once, so both passes
+see the same ranges.  The per-range totals have one row per partition, so the
 only single-task step handles a few hundred rows whatever the data size.
 """
 
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercato.session import work_root
+
 _PART = "_range_part"
 
 
@@ -25,6 +28,13 @@ def running_totals(df: DataFrame, order: list[Column], sums: list[str],
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
+    # The range bounds are drawn from a sample of the input, and the two uses
+    # below (local sums, per-range totals) are planned separately: computed
+    # twice, they could draw different bounds and number the ranges apart.
+    # The numbered rows are therefore stored once (a reliable checkpoint in
+    # the shared work folder) and both uses read the same ranges.
+    work_root(spark)
+    ranged = ranged.checkpoint(eager=True)
     local_w = (Window.partitionBy(_PART).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.select("*", *[F.sum(c).over(local_w).alias(f"_loc_{c}") for c in sums])

@@ -126,3 +126,39 @@ def test_quantiles_match_linear_interpolation(spark):
     got = {r["g"]: r["q0"] for r in grouped_quantiles(long, "g", "v", [0.5]).collect()}
     assert got["a"] == pytest.approx(float(np.median(clean)))
     assert got["b"] == pytest.approx(2.5)
+
+
+def test_running_totals_over_shuffled_input_match_sequential_sum(spark):
+    # Enough distinct keys behind a shuffle that the range bounds come from a
+    # sample of rows whose order varies from run to run.
+    from pyspark.sql import functions as F
+    n = 60_000
+    base = spark.range(n * 3).select((F.col("id") % n).alias("k"), (F.col("id") % 7).alias("w"))
+    counts = base.groupBy("k").agg(F.sum("w").alias("w"))
+    expected = {}
+    acc = 0
+    weights = {}
+    for i in range(n * 3):
+        weights[i % n] = weights.get(i % n, 0) + i % 7
+    for k in sorted(weights):
+        acc += weights[k]
+        expected[k] = acc
+    want = spark.createDataFrame(sorted(expected.items()), "k long, want long")
+    for _ in range(3):
+        got = running_totals(counts, [F.asc("k")], ["w"], partitions=8).join(want, "k", "full")
+        assert got.filter(~F.col("w_cum").eqNullSafe(F.col("want"))).count() == 0
+
+
+def test_exact_auc_is_repeatable_on_many_distinct_scores(spark):
+    from pyspark.sql import functions as F
+    rows = 40_000
+    scored = (spark.range(rows).repartition(8)
+              .select(F.rand(3).alias("score"), (F.rand(5) < 0.3).cast("int").alias("label")))
+    pdf = scored.toPandas()
+    r = pdf["score"].rank()
+    pos = int((pdf["label"] == 1).sum())
+    neg = len(pdf) - pos
+    brute = (r[pdf["label"] == 1].sum() - pos * (pos + 1) / 2) / (pos * neg)
+    stored = spark.createDataFrame(pdf).repartition(8)
+    for _ in range(3):
+        assert ev.exact_auc(stored, "score", "label").first()["auc"] == pytest.approx(brute, abs=1e-12)
