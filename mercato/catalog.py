@@ -118,6 +118,7 @@ JOBS: dict[str, Job] = {
     "feature_importance": ml.feature_importance,
     "model_metrics": ml.model_metrics,
     "risk_band_counts": ml.risk_band_counts,
+    "model_calibration": ml.model_calibration,
     "late_confusion_matrix": ml.late_confusion_matrix,
     "sla_risk_queue": ml.sla_risk_queue,
     "mart_fact_risk_scores": ml.mart_fact_risk_scores,

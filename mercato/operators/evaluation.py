@@ -8,7 +8,7 @@ a single-task window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.operators.prefix import running_totals
@@ -134,21 +134,51 @@ RISK_BANDS = (
 )
 
 
-def risk_band_counts(scores: DataFrame, score: str = "late_risk_score") -> DataFrame:
-    """Scored rows per band of predicted risk; all five bands, empty ones with 0."""
-    spark = scores.sparkSession
-    s = F.col(score)
+def risk_band_order(s: Column) -> Column:
+    """Position 1..5 of a risk in ``RISK_BANDS``; null outside [0, 1] or when the risk is null."""
     band = F.lit(None).cast("int")
     for k, (_, lo, hi) in reversed(list(enumerate(RISK_BANDS, start=1))):
         cond = ((s >= lo) if k == 1 else (s > lo)) & (s <= hi)
         band = F.when(cond, F.lit(k)).otherwise(band)
-    counts = scores.select(band.alias("band_order")).groupBy("band_order").agg(
-        F.count(F.lit(1)).alias("orders"))
+    return band
+
+
+def _band_spine(spark) -> DataFrame:
+    """All five bands with their order and label."""
     names = F.element_at(F.array(*[F.lit(b[0]) for b in RISK_BANDS]), F.col("band_order"))
-    spine = spark.range(1, len(RISK_BANDS) + 1).select(F.col("id").cast("int").alias("band_order"))
-    return (spine.join(counts, "band_order", "left")
-            .select("band_order", names.alias("risk_band"),
-                    F.coalesce("orders", F.lit(0)).cast("long").alias("orders"))
+    return (spark.range(1, len(RISK_BANDS) + 1)
+            .select(F.col("id").cast("int").alias("band_order"))
+            .select("band_order", names.alias("risk_band")))
+
+
+def risk_band_counts(scores: DataFrame, score: str = "late_risk_score") -> DataFrame:
+    """Scored rows per band of predicted risk; all five bands, empty ones with 0."""
+    counts = scores.select(risk_band_order(F.col(score)).alias("band_order")).groupBy("band_order").agg(
+        F.count(F.lit(1)).alias("orders"))
+    return (_band_spine(scores.sparkSession).join(counts, "band_order", "left")
+            .select("band_order", "risk_band", F.coalesce("orders", F.lit(0)).cast("long").alias("orders"))
+            .orderBy("band_order"))
+
+
+def calibration_table(scores: DataFrame, score: str = "late_risk_score",
+                      actual: str = "late_delivery") -> DataFrame:
+    """Mean predicted risk against the observed rate per risk band (a reliability table).
+
+    One row per band, empty bands included with 0 rows and null means.
+    ``gap`` = observed rate - mean predicted risk: positive where the model
+    under-predicts lateness.  Rows with a null score or outcome are left out.
+    One map-side combined aggregation; the result has five rows.
+    """
+    s = F.col(score).cast("double")
+    y = F.col(actual).cast("double")
+    per_band = (scores.filter(s.isNotNull() & y.isNotNull())
+                .groupBy(risk_band_order(s).alias("band_order"))
+                .agg(F.count(F.lit(1)).alias("orders"), F.avg(s).alias("mean_predicted"),
+                     F.avg(y).alias("observed_rate")))
+    return (_band_spine(scores.sparkSession).join(per_band, "band_order", "left")
+            .select("band_order", "risk_band", F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+                    "mean_predicted", "observed_rate",
+                    (F.col("observed_rate") - F.col("mean_predicted")).alias("gap"))
             .orderBy("band_order"))
 
 

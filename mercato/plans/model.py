@@ -163,6 +163,16 @@ def risk_band_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return ev.risk_band_counts(_scores(spark, source_dir))
 
 
+def model_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reliability of the selected model on held-out orders: mean predicted risk and late rate per band.
+
+    Only the test rows are used, so the table shows how far the risk scale
+    behind the bands and the threshold can be trusted on orders the model
+    has not seen.
+    """
+    return ev.calibration_table(_scores(spark, source_dir).filter(F.col("is_test") == 1))
+
+
 def late_confusion_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Actual versus predicted lateness at the tuned threshold, over all scored orders."""
     return ev.confusion_matrix(_scores(spark, source_dir))

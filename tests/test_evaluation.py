@@ -162,3 +162,27 @@ def test_exact_auc_is_repeatable_on_many_distinct_scores(spark):
     stored = spark.createDataFrame(pdf).repartition(8)
     for _ in range(3):
         assert ev.exact_auc(stored, "score", "label").first()["auc"] == pytest.approx(brute, abs=1e-12)
+
+
+def test_calibration_table_matches_brute_force(spark):
+    # Made-up scores: band edges, a null score, a null outcome and an empty band (0.6, 0.8].
+    rows = [(0.05, 0), (0.2, 1), (0.21, 0), (0.39, 1), (0.4, 0), (0.55, 1), (0.55, 1),
+            (0.81, 1), (1.0, 0), (None, 1), (0.3, None)]
+    df = spark.createDataFrame(rows, "late_risk_score double, late_delivery int")
+    got = {r["risk_band"]: r for r in ev.calibration_table(df).collect()}
+    assert [r["band_order"] for r in ev.calibration_table(df).collect()] == [1, 2, 3, 4, 5]
+    bands = {"Very Low": (0.0, 0.2), "Low": (0.2, 0.4), "Medium": (0.4, 0.6), "High": (0.6, 0.8),
+             "Very High": (0.8, 1.0)}
+    for name, (lo, hi) in bands.items():
+        inside = [(s, y) for s, y in rows if s is not None and y is not None
+                  and (s >= lo if name == "Very Low" else s > lo) and s <= hi]
+        r = got[name]
+        assert r["orders"] == len(inside)
+        if not inside:
+            assert r["mean_predicted"] is None and r["observed_rate"] is None and r["gap"] is None
+            continue
+        mean_p = sum(s for s, _ in inside) / len(inside)
+        rate = sum(y for _, y in inside) / len(inside)
+        assert r["mean_predicted"] == pytest.approx(mean_p)
+        assert r["observed_rate"] == pytest.approx(rate)
+        assert r["gap"] == pytest.approx(rate - mean_p)

@@ -78,6 +78,12 @@ def test_scores_and_derived_tables(spark, trained):
     assert best["threshold"] == metrics["optimal_threshold"]
     assert sum(r["orders"] for r in m.risk_band_counts(spark, src).collect()) == delivered
     assert sum(r["orders"] for r in m.late_confusion_matrix(spark, src).collect()) == delivered
+    held_out = scores.filter("is_test = 1")
+    calib = m.model_calibration(spark, src).collect()
+    assert [r["band_order"] for r in calib] == [1, 2, 3, 4, 5]
+    assert sum(r["orders"] for r in calib) == held_out.count()
+    late = sum(r["orders"] * r["observed_rate"] for r in calib if r["orders"])
+    assert late == pytest.approx(held_out.filter("late_delivery = 1").count())
     auc = {r["model"]: r for r in m.model_auc(spark, src).collect()}
     assert auc["RandomForest"]["auc"] == pytest.approx(metrics["rf_auc"])
     assert sum(r["selected"] for r in auc.values()) == 1
