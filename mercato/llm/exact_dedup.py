@@ -23,7 +23,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     bytes themselves and not on a digest.  Digits grow from round to round:
     the number of rounds is logarithmic in the longest text.  Group sizes are
     counted with partial aggregation and joined back, so a text shared by a
-    large part of all rows is never gathered in one task.
+    large part of all rows is never gathered in one task.  The table of groups
+    grows with the input, so the join back never broadcasts it.
 
     Returns one row per input row: ``doc_id``, ``keep_id`` (largest id with
     this text), ``group_size``, ``kept`` and ``text_sha256``.  Null texts count
@@ -45,7 +46,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             ended = F.octet_length("text") < start + width
             goes_on = F.col("next_part").isNotNull() & ~ended
             split = work.store(
-                digits.join(groups, ["part", "digit"], "left").select(
+                digits.join(groups.hint("merge"), ["part", "digit"], "left").select(
                     "doc_id",
                     F.when(F.col("next_part").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
                     F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
