@@ -6,10 +6,15 @@ Every function takes a session and the folder that holds the tables as
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.llm.exact_dedup import exact_duplicates
-from mercato.llm.storage import read_table
+from mercato.llm.packing import encode_pieces, pack_sequences
+from mercato.llm.storage import Workspace, read_table
+from mercato.llm.token_counts import count_tokens
 from mercato.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 
 URL_RULES = (
@@ -29,3 +34,21 @@ def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per page its host, path, rule and verdict."""
     return judge_urls(read_table(spark, source_dir, "pages"), URL_RULES)
+
+
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_counts(spark: SparkSession, source_dir: str, limit: int = 512) -> DataFrame:
+    """Per document its bytes, its tokens and whether it exceeds a context of ``limit`` tokens."""
+    counted = count_tokens(read_table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per piece of a document its checksum and its place in a training sequence of 2048 tokens."""
+    with Workspace(spark, "packed-pieces") as work:
+        pieces = encode_pieces(read_table(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+        return pack_sequences(work.store(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")))

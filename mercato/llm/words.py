@@ -51,7 +51,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Block:
-    """Consecutive rows of a text column with their words."""
+    """Consecutive rows of a text column with their words (or other spans)."""
 
     row: int              # first row of the block
     rows: int
@@ -83,8 +83,20 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(out)
 
 
-def blocks(texts: pa.Array, lower: bool = False) -> Iterator[Block]:
-    """The rows of a string column without nulls, in blocks of about one megabyte (or one longer text)."""
+# Classes of bytes: white space is 0, and a span never mixes two classes.
+WORDS = np.ones(256, np.uint8)
+WORDS[[9, 10, 11, 12, 13, 32]] = 0
+# Letters and digits (with every non-ASCII byte) apart from runs of punctuation.
+TERMS = WORDS.copy()
+TERMS[[i for i in range(33, 127) if not chr(i).isalnum()]] = 2
+
+
+def blocks(texts: pa.Array, lower: bool = False, classes: np.ndarray = WORDS, pieces: bool = False) -> Iterator[Block]:
+    """The rows of a string column without nulls, in blocks of about one megabyte (or one longer text).
+
+    With ``pieces``, spans cover every byte: a word with the white space before
+    it, and white space that ends a row as a span of its own.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     n = len(texts)
@@ -103,16 +115,20 @@ def blocks(texts: pa.Array, lower: bool = False) -> Iterator[Block]:
         if lower:
             data = data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
         bounds = offsets[row:to + 1] - offsets[row]
-        inside = (data != 32) & ((data < 9) | (data > 13))
+        kind = classes[data]
+        inside = kind != 0
         # A row starts and ends words even where its neighbour has no white space.
         cut = np.zeros(len(data) + 1, bool)
         cut[bounds] = True
         before = np.zeros(len(data), bool)
-        before[1:] = inside[:-1]
+        before[1:] = inside[:-1] & (kind[1:] == kind[:-1])
         starts = np.flatnonzero(inside & (~before | cut[:-1]))
         after = np.zeros(len(data), bool)
-        after[:-1] = inside[1:]
+        after[:-1] = before[1:]
         ends = np.flatnonzero(inside & (~after | cut[1:])) + 1
+        if pieces:
+            ends = np.union1d(ends, bounds[1:][np.diff(bounds) > 0])
+            starts = np.concatenate([ends[:0], [0], ends[:-1]])[:len(ends)]
         first = np.searchsorted(starts, bounds)
         doc = np.repeat(np.arange(to - row), np.diff(first))
         yield Block(row, to - row, data, starts, ends, _hash_spans(data, starts, ends), doc, first)
