@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm.exact_dedup import exact_duplicates
+from mercato.llm.near_dedup import near_duplicates
 from mercato.llm.packing import encode_pieces, pack_sequences
+from mercato.llm.repeats import remove_repeats
 from mercato.llm.storage import Workspace, read_table
 from mercato.llm.token_counts import count_tokens
 from mercato.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
@@ -52,3 +54,16 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     with Workspace(spark, "packed-pieces") as work:
         pieces = encode_pieces(read_table(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
         return pack_sequences(work.store(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")))
+
+
+def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document the group of documents that share at least 85 % of their shingles with another of the group."""
+    return near_duplicates(read_table(spark, source_dir, "documents"), percent=85)
+
+
+def without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document how many words repeat passages of earlier documents, and a digest of the rest."""
+    cleaned = remove_repeats(read_table(spark, source_dir, "documents"))
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return cleaned.select("doc_id", "n_words", removed.alias("n_removed"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
