@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.llm.contamination import find_items
 from mercato.llm.exact_dedup import exact_duplicates
 from mercato.llm.near_dedup import near_duplicates
 from mercato.llm.packing import encode_pieces, pack_sequences
+from mercato.llm.quality import grade_documents, train_grades
 from mercato.llm.repeats import remove_repeats
 from mercato.llm.storage import Workspace, read_table
 from mercato.llm.token_counts import count_tokens
@@ -67,3 +69,20 @@ def without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
     return cleaned.select("doc_id", "n_words", removed.alias("n_removed"),
                           F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def text_grade() -> Column:
+    """2 for a good text, 1 for a poor one and 0 for a toxic one."""
+    return F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+
+
+def quality_grades(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document its expected grade, the probability that it is good, and whether it is selected."""
+    docs = read_table(spark, source_dir, "documents")
+    model = train_grades(docs, read_table(spark, source_dir, "labels"), text_grade())
+    return grade_documents(docs, model).withColumn("kept", F.col("p_best") >= 0.5)
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item and the share of it that they hold."""
+    return find_items(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
