@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mercato.llm.contamination import find_items
 from mercato.llm.exact_dedup import exact_duplicates
+from mercato.llm.language_model import score_texts
 from mercato.llm.near_dedup import near_duplicates
 from mercato.llm.packing import encode_pieces, pack_sequences
 from mercato.llm.quality import grade_documents, train_grades
@@ -86,3 +87,9 @@ def quality_grades(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item and the share of it that they hold."""
     return find_items(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+
+
+def text_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document its log10 probability under a model of six sevenths of all documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return score_texts(read_table(spark, source_dir, "documents"), held_out)

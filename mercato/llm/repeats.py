@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercato.llm.letters import LETTER, column, letters
 from mercato.llm.storage import Workspace, id_and_text
 from mercato.llm.words import Block, blocks, windows
 
@@ -53,38 +54,19 @@ def _span(values: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return values[first], ids[first], ids[last]
 
 
-def _letters(source: int, values: np.ndarray, targets: int, *more: np.ndarray) -> dict[str, list]:
-    """Split ascending hashes among ``targets`` groups by their leading bits."""
-    target = ((values >> np.uint64(32)) * np.uint64(targets)) >> np.uint64(32)
-    cut = np.searchsorted(target, np.arange(targets + 1, dtype=np.uint64))
-    used = [i for i in range(targets) if cut[i] < cut[i + 1]]
-    columns = [[column[cut[i]:cut[i + 1]].tobytes() for i in used] for column in (values, *more)]
-    return {"target": used, "source": [source] * len(used)} | {f"c{i}": c for i, c in enumerate(columns)}
-
-
-def _column(table: pa.Table, name: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a column of packed arrays, and how many each row has."""
-    rows = table[name].to_pylist()
-    return np.frombuffer(b"".join(rows), kind), np.array([len(row) // 8 for row in rows], np.int64)
-
-
-LETTER = pa.schema([("target", pa.int32()), ("source", pa.int32()), ("c0", pa.binary()), ("c1", pa.binary()),
-                    ("c2", pa.binary())])
-
-
 def _seeds(passages: Passages, targets: int):
     def seeds(key: tuple, table: pa.Table) -> pa.Table:
         ids, found = _ordered(table)
         parts = [(seed, ids[block.row + block.doc[start]]) for block in found for start, _, seed in [passages.of(block)]]
         seed, low, high = _span(*(np.concatenate(x) for x in zip(*parts)))
-        return pa.table(_letters(key[0].as_py(), seed, targets, low, high), schema=LETTER)
+        return pa.table(letters(key[0].as_py(), seed, targets, low, high), schema=LETTER)
     return seeds
 
 
 def _answer_seeds(key: tuple, table: pa.Table) -> pa.Table:
     """Tell every source which of its seeds also occur in another document."""
-    seed, rows = _column(table, "c0", np.uint64)
-    low, high = _column(table, "c1", np.int64)[0], _column(table, "c2", np.int64)[0]
+    seed, rows = column(table, "c0", np.uint64)
+    low, high = column(table, "c1", np.int64)[0], column(table, "c2", np.int64)[0]
     _, which = np.unique(seed, return_inverse=True)
     least, most = np.full(which.max() + 1, NO_ID), np.full(which.max() + 1, -NO_ID)
     np.minimum.at(least, which, low)
@@ -97,8 +79,8 @@ def _answer_seeds(key: tuple, table: pa.Table) -> pa.Table:
 
 def _answer_windows(key: tuple, table: pa.Table) -> pa.Table:
     """Tell every source the smallest id for each of its windows that a smaller id also has."""
-    window, rows = _column(table, "c0", np.uint64)
-    low, high = _column(table, "c1", np.int64)[0], _column(table, "c2", np.int64)[0]
+    window, rows = column(table, "c0", np.uint64)
+    low, high = column(table, "c1", np.int64)[0], column(table, "c2", np.int64)[0]
     _, which = np.unique(window, return_inverse=True)
     least = np.full(which.max() + 1, NO_ID)
     np.minimum.at(least, which, low)
@@ -116,14 +98,14 @@ def _extend(passages: Passages, targets: int):
         if not table.num_rows:
             return LETTER.empty_table()
         ids, found = _ordered(table)
-        shared = np.unique(_column(answers, "c0", np.uint64)[0])
+        shared = np.unique(column(answers, "c0", np.uint64)[0])
         parts = []
         for block in found:
             start, window, seed = passages.of(block)
             near = np.isin(seed, shared)
             parts.append((window[near], ids[block.row + block.doc[start[near]]]))
         window, low, high = _span(*(np.concatenate(x) for x in zip(*parts)))
-        return pa.table(_letters(key[0].as_py(), window, targets, low, high), schema=LETTER)
+        return pa.table(letters(key[0].as_py(), window, targets, low, high), schema=LETTER)
     return extend
 
 
@@ -153,7 +135,7 @@ def _remove(passages: Passages):
         if not table.num_rows:
             return RESULT.empty_table()
         ids, found = _ordered(table)
-        known, least = _column(answers, "c0", np.uint64)[0], _column(answers, "c1", np.int64)[0]
+        known, least = column(answers, "c0", np.uint64)[0], column(answers, "c1", np.int64)[0]
         order = np.argsort(known)
         known, least = known[order], least[order]
         out = []

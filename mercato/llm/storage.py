@@ -17,9 +17,9 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The two columns every text operator reads; a null text becomes the empty text."""
-    return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *more: str) -> DataFrame:
+    """The two columns every text operator reads (and ``more``); a null text becomes the empty text."""
+    return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *more)
 
 
 class Workspace:
@@ -52,12 +52,6 @@ class Workspace:
             self.spark.conf.set(SHUFFLE_CLEANUP, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def drop(self, table: DataFrame) -> None:
-        """Remove one table of this workspace before the call ends."""
-        for path in {file.rsplit("/", 1)[0] for file in table.inputFiles()}:
-            if f"/{self.root.rsplit('/', 1)[1]}/" in path:
-                self._delete(path)
-
     def keep(self, df: DataFrame) -> DataFrame:
         """Checkpoint a small table (rows per document, no texts) that outlives this workspace."""
         return df.checkpoint()
