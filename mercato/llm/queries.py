@@ -16,6 +16,7 @@ from mercato.llm.exact_dedup import exact_duplicates
 from mercato.llm.language_model import score_texts
 from mercato.llm.near_dedup import near_duplicates
 from mercato.llm.packing import encode_pieces, pack_sequences
+from mercato.llm.personal_data import KINDS, find_personal_data, train_tagger
 from mercato.llm.quality import grade_documents, train_grades
 from mercato.llm.repeats import remove_repeats
 from mercato.llm.storage import Workspace, read_table
@@ -93,3 +94,19 @@ def text_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document its log10 probability under a model of six sevenths of all documents."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return score_texts(read_table(spark, source_dir, "documents"), held_out)
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document how many spans of each kind the patterns find, and where all spans lie."""
+    docs = read_table(spark, source_dir, "documents")
+    found = find_personal_data(docs, train_tagger(docs))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("sure", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.withColumn("sure", F.filter("spans", lambda span: ~span["learnt"])).select(
+        "doc_id", *[count(kind) for kind in KINDS],
+        F.sha2(listed(F.col("sure")).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
