@@ -123,22 +123,19 @@ def train_grades(docs: DataFrame, labels: DataFrame, grade: Column, sample_rows:
     return fit_grades(terms or [np.zeros(0, np.int64)], np.array(rows["grade"].to_pylist() or [0], np.int64))
 
 
-def grade_documents(docs: DataFrame, model: GradeModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Expected grade and the probability of the highest grade for every text.
+def grades(model: GradeModel, text: Column) -> Column:
+    """Struct of ``expected_grade`` and ``p_best``, the probability of the highest grade.
 
-    Returns per input row ``doc_id``, ``expected_grade`` and ``p_best``.  Null
-    and empty texts have no terms and get the score of the thresholds alone.
+    Null and empty texts have no terms and get what the thresholds alone give.
     """
     useful = (model.weights != 0).reshape(-1, 1 << TERM_BITS).any(axis=0)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [np.bincount(doc, weights=model.weights[term], minlength=rows)
-                      for rows, doc, term in term_sets(batch["text"], useful)]
-            above = model.above(np.concatenate(scores) if scores else np.zeros(0))
-            yield pa.record_batch([batch["doc_id"], pa.array(above.sum(axis=1)), pa.array(above[:, -1])],
-                                  ["doc_id", "expected_grade", "p_best"])
-
-    texts = id_and_text(docs, id_col, text_col)
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(score, f"doc_id {id_type}, expected_grade double, p_best double")
+    @F.arrow_udf("struct<expected_grade: double, p_best: double>")
+    def score(texts: pa.Array) -> pa.Array:
+        scores = [np.bincount(doc, weights=model.weights[term], minlength=rows)
+                  for rows, doc, term in term_sets(texts, useful)]
+        above = model.above(np.concatenate(scores) if scores else np.zeros(0))
+        return pa.StructArray.from_arrays([pa.array(above.sum(axis=1)), pa.array(above[:, -1])],
+                                          ["expected_grade", "p_best"])
+
+    return score(F.coalesce(text, F.lit("")))

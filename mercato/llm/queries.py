@@ -17,7 +17,7 @@ from mercato.llm.language_model import score_texts
 from mercato.llm.near_dedup import near_duplicates
 from mercato.llm.packing import encode_pieces, pack_sequences
 from mercato.llm.personal_data import KINDS, find_personal_data, train_tagger
-from mercato.llm.quality import grade_documents, train_grades
+from mercato.llm.quality import grades, train_grades
 from mercato.llm.repeats import remove_repeats
 from mercato.llm.storage import Workspace, read_table
 from mercato.llm.token_counts import count_tokens
@@ -82,7 +82,8 @@ def quality_grades(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document its expected grade, the probability that it is good, and whether it is selected."""
     docs = read_table(spark, source_dir, "documents")
     model = train_grades(docs, read_table(spark, source_dir, "labels"), text_grade())
-    return grade_documents(docs, model).withColumn("kept", F.col("p_best") >= 0.5)
+    return (docs.select("doc_id", grades(model, F.col("text")).alias("grade")).select("doc_id", "grade.*")
+            .withColumn("kept", F.col("p_best") >= 0.5))
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
