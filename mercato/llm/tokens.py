@@ -13,7 +13,7 @@ from mercato.llm.words import blocks
 # White space outside ASCII just before ASCII white space: the only place where
 # a split pattern can join characters across the pieces used here.
 MIXED_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}][\t-\r ]"
-SLOT_BITS = 21
+SLOT_BITS = 23
 MOST_IDS = 32_000_000
 
 
@@ -49,7 +49,7 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         self.keys = np.zeros(1 << SLOT_BITS, np.uint64)
-        self.at = np.zeros(1 << SLOT_BITS, np.int64)
+        self.at = np.zeros(1 << SLOT_BITS, np.int32)
         self.size = np.zeros(1 << SLOT_BITS, np.int32)
         self.ids = np.zeros(1 << 16, np.uint32)
         self.used = 0

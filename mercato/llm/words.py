@@ -125,10 +125,12 @@ def blocks(texts: pa.Array, lower: bool = False, classes: np.ndarray = WORDS, pi
         starts = np.flatnonzero(inside & (~before | cut[:-1]))
         after = np.zeros(len(data), bool)
         after[:-1] = before[1:]
-        ends = np.flatnonzero(inside & (~after | cut[1:])) + 1
+        last = inside & (~after | cut[1:])
         if pieces:
-            ends = np.union1d(ends, bounds[1:][np.diff(bounds) > 0])
-            starts = np.concatenate([ends[:0], [0], ends[:-1]])[:len(ends)]
+            last[bounds[1:][np.diff(bounds) > 0] - 1] = True
+        ends = np.flatnonzero(last) + 1
+        if pieces:
+            starts = np.concatenate([[0], ends[:-1]])[:len(ends)]
         first = np.searchsorted(starts, bounds)
         doc = np.repeat(np.arange(to - row), np.diff(first))
         yield Block(row, to - row, data, starts, ends, _hash_spans(data, starts, ends), doc, first)
