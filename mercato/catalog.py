@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.plans import business as b
 from mercato.plans import model as ml
+from mercato.plans import operations as op
 from mercato.plans import reports as rp
 from mercato.streaming import daily_totals as sd
 from mercato.streaming import risk_queue as sr
@@ -122,6 +123,11 @@ JOBS: dict[str, Job] = {
     "late_confusion_matrix": ml.late_confusion_matrix,
     "sla_risk_queue": ml.sla_risk_queue,
     "mart_fact_risk_scores": ml.mart_fact_risk_scores,
+    "customer_and_risk_measures": op.customer_and_risk_measures,
+    "review_recovery_list": op.review_recovery_list,
+    "early_warning_signals": op.early_warning_signals,
+    "fulfilment_map": op.fulfilment_map,
+    "open_order_risk_queue": op.open_order_risk_queue,
     "kpi_summary": rp.kpi_summary,
     "report_workbook_export": rp.report_workbook_export,
     "stream_daily_order_totals": sd.stream_daily_order_totals,
@@ -145,7 +151,6 @@ REFERENCE_SQL: dict[str, str] = {
     "person_lifetime_value": b.PERSON_LIFETIME_VALUE_SQL,
     "person_rfm": b.PERSON_RFM_SQL,
     "orders_per_person": b.ORDERS_PER_PERSON_SQL,
-    "repeat_customer_rate": b.REPEAT_CUSTOMER_RATE_SQL,
     "top_customer_cities": b.TOP_CUSTOMER_CITIES_SQL,
     "payment_revenue_by_state": b.PAYMENT_REVENUE_BY_STATE_SQL,
     "avg_delivery_time": b.AVG_DELIVERY_TIME_SQL,
@@ -159,7 +164,6 @@ REFERENCE_SQL: dict[str, str] = {
     "top_categories_by_gross_revenue": b.TOP_CATEGORIES_BY_GROSS_REVENUE_SQL,
     "top_sellers_by_price": b.TOP_SELLERS_BY_PRICE_SQL,
     "top_freight_orders": b.TOP_FREIGHT_ORDERS_SQL,
-    "top_product_per_category": b.TOP_PRODUCT_PER_CATEGORY_SQL,
     "monthly_revenue_filled": sg.MONTHLY_REVENUE_FILLED_SQL,
     "late_by_customer_state": sg.LATE_BY_CUSTOMER_STATE_SQL,
     "late_by_review_score": sg.LATE_BY_REVIEW_SCORE_SQL,
@@ -205,6 +209,9 @@ REFERENCE_SQL: dict[str, str] = {
     "dq_review_text_profile": dq.DQ_REVIEW_TEXT_PROFILE_SQL,
     "ingest_raw_tables": ig.INGEST_RAW_TABLES_SQL,
     "model_split": ml.MODEL_SPLIT_SQL,
+    "review_recovery_list": op.REVIEW_RECOVERY_LIST_SQL,
+    "early_warning_signals": op.EARLY_WARNING_SIGNALS_SQL,
+    "fulfilment_map": op.FULFILMENT_MAP_SQL,
     "report_workbook_export": rp.REPORT_WORKBOOK_EXPORT_SQL,
     "stream_daily_order_totals": sd.STREAM_DAILY_ORDER_TOTALS_SQL,
 }

@@ -77,3 +77,11 @@ def weekday_name(ts: Column | str) -> Column:
 
 def mean_as_double(c: Column | str) -> Column:
     return F.avg(_col(c).cast("double"))
+
+
+def rounded_ratio(total: Column, count: Column) -> Column:
+    """``total / count`` of non-negative integers, rounded once, half up, to 2 decimals; null for a zero count."""
+    count = F.nullif(count, F.lit(0))
+    doubled = 200 * total + count
+    # A multiple of the divisor divides without a remainder, so nothing is rounded twice.
+    return ((doubled - F.pmod(doubled, 2 * count)) / (2 * count) / 100.0).cast("double")

@@ -28,7 +28,11 @@ LABEL = "label"
 
 def feature_table(t) -> DataFrame:
     """order_id, label (late delivery 0/1) and the 21 features, delivered orders only."""
-    orders = t.order_headers.filter(F.col("order_status") == "delivered")
+    return order_features(t, t.order_headers.filter(F.col("order_status") == "delivered"))
+
+
+def order_features(t, orders: DataFrame) -> DataFrame:
+    """The label and features of the given order headers."""
     items = order_item_profile(t.order_items, t.products, t.category_translation, t.sellers)
     pays = order_payment_profile(t.order_payments)
     base = (orders

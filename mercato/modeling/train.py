@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import logging
 import time
+import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -26,9 +27,8 @@ from mercato.modeling.features import (CATEGORICAL_FEATURES, LABEL, NUMERIC_FEAT
 from mercato.modeling.split import stratified_split
 from mercato.operators.evaluation import best_threshold, exact_auc, threshold_sweep
 from mercato.sources import files
-from mercato.sources.schemas import TABLE_NAMES
 from mercato.sources.sinks import output_dir, write_json_document, write_table
-from mercato.sources.tables import read_tables, table_path
+from mercato.sources.tables import read_tables
 
 # Forest settings.  Keeping each row's node id cached (checkpointed every 10
 # levels below the shared work folder) and giving each pass more memory for
@@ -37,9 +37,7 @@ RF_PARAMS = dict(numTrees=250, maxDepth=12, minInstancesPerNode=3, featureSubset
                  seed=42, subsamplingRate=1.0, maxBins=32, cacheNodeIds=True, checkpointInterval=10,
                  maxMemoryInMB=1024)
 LOGIT_MAX_ITER = 1000
-MODEL_TABLES = ("order_headers", "customers", "order_items", "order_payments", "products",
-                "sellers", "category_translation")
-RUN_FORMAT = 1
+CURRENT_RUN = "_CURRENT"
 
 log = logging.getLogger(__name__)
 
@@ -64,15 +62,11 @@ def run_root(spark: SparkSession, source_dir: str) -> str:
     return output_dir(spark, source_dir, "late_risk")
 
 
-def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    paths = [table_path(source_dir, name) for name in MODEL_TABLES if name in TABLE_NAMES]
-    return files.fingerprint(spark, paths) + f"-v{RUN_FORMAT}"
-
-
 def _score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """The model's probability of the positive class as ``score``."""
     out = model.transform(df)
-    return out.withColumn("score", vector_to_array("probability").getItem(1))
+    # A model fitted on on-time orders only knows no second class.
+    return out.withColumn("score", F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0)))
 
 
 def balanced_weights(train: DataFrame) -> DataFrame:
@@ -84,8 +78,12 @@ def balanced_weights(train: DataFrame) -> DataFrame:
 
 
 def train_late_risk(spark: SparkSession, source_dir: str) -> Run:
-    """Fit both classifiers, pick the better by exact test AUC, tune the threshold, store all."""
-    root = run_root(spark, source_dir)
+    """Fit both classifiers, pick the better by exact test AUC, tune the threshold, store all.
+
+    Every run has a folder of its own.  The marker that names the current run
+    is switched last, so a run that breaks off leaves the previous one in use.
+    """
+    root = f"{run_root(spark, source_dir)}/run-{uuid.uuid4().hex}"
     t = read_tables(spark, source_dir)
 
     # The split needs only ids and labels of delivered orders, read from the
@@ -179,8 +177,7 @@ def train_late_risk(spark: SparkSession, source_dir: str) -> Run:
     with _step("scoring"):
         write_table(scored, f"{root}/scores")
 
-    files.write_text(spark, f"{root}/_RUN", json.dumps({"fingerprint": input_fingerprint(spark, source_dir),
-                                                        "metrics": metrics}))
+    files.write_text(spark, f"{run_root(spark, source_dir)}/{CURRENT_RUN}", json.dumps({"root": root, "metrics": metrics}))
     return Run(root, metrics)
 
 
@@ -194,16 +191,13 @@ def metrics_frame(spark: SparkSession, metrics: dict) -> DataFrame:
     return spark.createDataFrame([tuple(metrics[k] for k in METRIC_KEYS)], METRICS_SCHEMA)
 
 
-def load_run(spark: SparkSession, source_dir: str, retrain: bool = False) -> Run:
-    """The stored run for these inputs, training first if it is missing or stale."""
-    root = run_root(spark, source_dir)
-    if not retrain:
-        text = files.read_text(spark, f"{root}/_RUN")
-        if text:
-            info = json.loads(text)
-            if info.get("fingerprint") == input_fingerprint(spark, source_dir):
-                return Run(root, info["metrics"])
-    return train_late_risk(spark, source_dir)
+def load_run(spark: SparkSession, source_dir: str) -> Run:
+    """The stored run of this folder; trains only if there is none yet.
+
+    New input files do not start a training: ``train_late_risk`` replaces the run.
+    """
+    text = files.read_text(spark, f"{run_root(spark, source_dir)}/{CURRENT_RUN}")
+    return Run(**json.loads(text)) if text else train_late_risk(spark, source_dir)
 
 
 def load_model(run: Run) -> PipelineModel:

@@ -86,7 +86,7 @@ def orphan_report(child: DataFrame, ref: str, parent: DataFrame, key: str, name:
 
 
 def relationship_name(child: str, ref: str, parent: str, key: str) -> str:
-    return f"{child}.{ref}->{parent}.{key}"
+    return f"{child}.{ref}→{parent}.{key}"
 
 
 def dq_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -172,10 +172,10 @@ DQ_DUPLICATES_SQL = "\nUNION ALL\n".join(
 
 DATE_STEPS = (
     # (check name, earlier step, later step)
-    ("purchase_to_approved", "order_purchase_timestamp", "order_approved_at"),
-    ("approved_to_carrier", "order_approved_at", "order_delivered_carrier_date"),
-    ("carrier_to_delivered", "order_delivered_carrier_date", "order_delivered_customer_date"),
-    ("purchase_to_delivered", "order_purchase_timestamp", "order_delivered_customer_date"),
+    ("purchase→approved", "order_purchase_timestamp", "order_approved_at"),
+    ("approved→carrier", "order_approved_at", "order_delivered_carrier_date"),
+    ("carrier→delivered", "order_delivered_carrier_date", "order_delivered_customer_date"),
+    ("purchase→delivered", "order_purchase_timestamp", "order_delivered_customer_date"),
 )
 
 

@@ -286,8 +286,10 @@ def order_value_histogram(spark: SparkSession, source_dir: str, bins: int = HIST
     lo = values.select(F.min("v")).scalar()
     hi = values.select(F.max("v")).scalar()
     width = (hi - lo) / float(bins)
-    b = F.when(hi == lo, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("v") - lo) / width).cast("int"), F.lit(bins - 1)))
+    near = F.floor((F.col("v") - lo) / width).cast("int")
+    # The quotient can be one bin off through rounding; the published edges decide.
+    fixed = F.when(F.col("v") >= lo + (near + 1) * width, near + 1).when(F.col("v") < lo + near * width, near - 1)
+    b = F.when(hi == lo, F.lit(0)).otherwise(F.least(F.coalesce(fixed, near), F.lit(bins - 1)))
     counts = values.select(b.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("orders"))
     spine = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return (spine.join(counts, "bin", "left")
@@ -301,9 +303,8 @@ ORDER_VALUE_HISTOGRAM_SQL = """
 WITH v AS (SELECT order_id, sum(price)::DOUBLE AS v FROM order_items
            WHERE order_id IN (SELECT order_id FROM order_headers) GROUP BY order_id),
 s AS (SELECT min(v) AS lo, max(v) AS hi FROM v),
-b AS (SELECT CASE WHEN s.hi = s.lo THEN 0
-                  ELSE least(floor((v.v - s.lo) / ((s.hi - s.lo) / 50.0))::INTEGER, 49) END AS bin
-      FROM v, s)
+e AS (SELECT g.bin, s.lo + g.bin * ((s.hi - s.lo) / 50.0) AS low FROM range(50) g(bin), s),
+b AS (SELECT CASE WHEN s.hi = s.lo THEN 0 ELSE (SELECT max(e.bin) FROM e WHERE e.low <= v.v) END AS bin FROM v, s)
 SELECT g.bin::INTEGER AS bin, s.lo + g.bin * ((s.hi - s.lo) / 50.0) AS bin_start,
        s.lo + (g.bin + 1) * ((s.hi - s.lo) / 50.0) AS bin_end, count(b.bin) AS orders
 FROM range(50) g(bin) CROSS JOIN s LEFT JOIN b ON b.bin = g.bin

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -58,32 +56,22 @@ def use_work_dir(spark: SparkSession, root: str) -> str:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for intermediate tables, models and stream state.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    all executors can reach.  Only when the setting is absent (a local test
-    session) a fresh folder is made and recorded in the session.
+    On a cluster this is the folder named by ``spark.checkpoint.dir`` or set on
+    the context, which all executors can reach.  Only a local session without
+    one gets a fresh folder, which is recorded in the session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(WORK_DIR_KEY, None)
+    context = spark.sparkContext
+    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(WORK_DIR_KEY, None)
+            or context.getCheckpointDir())
     if not root:
+        if not context.master.startswith("local[") and context.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         return use_work_dir(spark, tempfile.mkdtemp(prefix="mercato-"))
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared work folder."""
     return "/".join([work_root(spark), *[p.strip("/") for p in parts]])
-
-
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, unique folder below the work root for one run of ``job``."""
-    return work_path(spark, "runs", f"{job}-{uuid.uuid4().hex[:12]}")
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used by Python file APIs."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
-
 from pyspark.sql import SparkSession
 
 
@@ -45,18 +42,3 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
-
-
-def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Digest of the paths, sizes and modification times of the files below ``paths``."""
-    parts = []
-    for path in sorted(paths):
-        fs, p = _fs_and_path(spark, path)
-        if not fs.exists(p):
-            parts.append((path, -1, -1))
-            continue
-        it = fs.listFiles(p, True)
-        while it.hasNext():
-            st = it.next()
-            parts.append((str(st.getPath().toString()), int(st.getLen()), int(st.getModificationTime())))
-    return hashlib.sha1(json.dumps(sorted(parts)).encode("utf-8")).hexdigest()

@@ -13,7 +13,6 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 from pyspark.util import inheritable_thread_target
 
 from mercato.session import work_path
@@ -40,26 +39,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
-def write_csv(df: DataFrame, path: str) -> str:
-    """CSV with a header row, text quoted where needed."""
-    df.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
-    return path
-
-
 def write_json_document(df: DataFrame, path: str) -> str:
     """A small result (one or a few rows) as one JSON-lines file."""
     df.coalesce(1).write.mode("overwrite").json(path)
     return path
 
 
-def read_stored(spark: SparkSession, path: str, fmt: str = "parquet",
-                schema: StructType | None = None) -> DataFrame:
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
-
-
 def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Store ``df`` as Parquet and return a scan of what was stored.
 
