@@ -103,6 +103,7 @@ JOBS: dict[str, Job] = {
     "dq_outliers": dq.dq_outliers,
     "dq_review_text_profile": dq.dq_review_text_profile,
     "ingest_raw_tables": ig.ingest_raw_tables,
+    "clean_tables": ig.clean_tables,
     "late_risk_model_train": ml.late_risk_model_train,
     "score_delivered_orders": ml.score_delivered_orders,
     "model_features": ml.model_features,

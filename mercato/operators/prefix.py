@@ -62,11 +62,18 @@ def rank_desc(df: DataFrame, value: str, name: str, partitions: int | None = Non
     """SQL ``rank()`` by ``value`` descending, nulls after all others, ties share a rank.
 
     Distinct values are counted first (map-side combined), ranked with
-    ``running_totals`` and joined back on the value.
+    ``running_totals`` and joined back on the value.  A value that fills more
+    than an even share of the partitions would overload one task of that join.
+    There are fewer such values than partitions, so their ranks are broadcast.
+    ``df`` is read three times and should be a stored table.
     """
-    is_null = F.col(value).isNull()
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = (df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_null", is_null.cast("int")))
-    ranked = running_totals(counts, [F.asc("_null"), F.desc_nulls_last(value)], ["_n"], partitions)
-    ranks = ranked.select(value, (F.col("_n_cum") - F.col("_n") + 1).cast("int").alias(name))
-    return df.join(ranks, df[value].eqNullSafe(ranks[value]), "left").drop(ranks[value])
+              .withColumn("_null", F.col(value).isNull().cast("int")))
+    ranked = running_totals(counts, [F.asc("_null"), F.desc_nulls_last(value)], ["_n"], n)
+    ranks = ranked.select(F.col(value).alias("_value"), "_n", (F.col("_n_cum") - F.col("_n") + 1).cast("int").alias(name))
+    hot = F.broadcast(ranks.filter(F.col("_n") * n > ranked.select(F.sum("_n")).scalar()))
+    same = F.col(value).eqNullSafe(F.col("_value"))
+    often = df.join(hot, same)
+    rare = df.join(hot.select("_value"), same, "left_anti").join(ranks, same)
+    return often.unionAll(rare).drop("_value", "_n")

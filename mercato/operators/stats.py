@@ -44,20 +44,32 @@ def grouped_quantiles(long_df: DataFrame, group: str, value: str, probs: list[fl
     """Exact quantiles (linear interpolation) of ``value`` for every ``group``, in one pass.
 
     ``long_df`` holds one row per (group, value) observation, for instance
-    several feature columns unpivoted into (feature, value).  Distinct
-    (group, value) pairs are counted, numbered by ``running_totals`` in
-    (group, value) order, and each group's positions are made relative to
-    the rows of the groups before it.
+    several feature columns unpivoted into (feature, value).
+    """
+    return quantiles_of_counts(ranked_counts(long_df, group, value), probs).withColumnRenamed("g", group)
+
+
+def ranked_counts(long_df: DataFrame, group: str, value: str) -> DataFrame:
+    """Distinct non-null values ``v`` of every group ``g`` with ``cnt``, the rows up to it ``pos_cum``, and the group's rows ``n``.
+
+    Distinct (group, value) pairs are counted, numbered by ``running_totals``
+    in (group, value) order, and each group's positions are made relative to
+    the rows of the groups before it.  Groups stand for columns, so the table
+    with one row per group is small and is broadcast.
     """
     counts = (long_df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
               .filter(F.col("v").isNotNull())
               .groupBy("g", "v").agg(F.count(F.lit(1)).alias("cnt")))
     ranked = running_totals(counts, [F.asc("g"), F.asc("v")], ["cnt"])
-    sizes = counts.groupBy("g").agg(F.sum("cnt").alias("n"))
     # Rows of all earlier groups: the smallest running total in a group minus its own count.
-    starts = ranked.groupBy("g").agg((F.min("cnt_cum") - F.min_by("cnt", "cnt_cum")).alias("start"))
-    rel = (ranked.join(sizes, "g").join(starts, "g")
-           .select("g", "v", "n", (F.col("cnt_cum") - F.col("start")).alias("pos_cum")))
+    bounds = ranked.groupBy("g").agg(F.sum("cnt").alias("n"),
+                                     (F.min("cnt_cum") - F.min_by("cnt", "cnt_cum")).alias("start"))
+    return (ranked.join(F.broadcast(bounds), "g")
+            .select("g", "v", "cnt", "n", (F.col("cnt_cum") - F.col("start")).alias("pos_cum")))
+
+
+def quantiles_of_counts(ranked: DataFrame, probs: list[float]) -> DataFrame:
+    """Per group ``g`` of ``ranked_counts`` its quantiles ``q0, q1, ...``."""
     aggs = []
     for i, p in enumerate(probs):
         h = (F.col("n") - 1) * F.lit(float(p))
@@ -66,7 +78,6 @@ def grouped_quantiles(long_df: DataFrame, group: str, value: str, probs: list[fl
         aggs += [F.min(F.when(F.col("pos_cum") > lo, F.col("v"))).alias(f"_lo{i}"),
                  F.min(F.when(F.col("pos_cum") > hi, F.col("v"))).alias(f"_hi{i}"),
                  F.first(h - lo).alias(f"_frac{i}")]
-    agg = rel.groupBy("g").agg(*aggs)
-    return agg.select(F.col("g").alias(group),
-                      *[(F.col(f"_lo{i}") + F.col(f"_frac{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}")))
-                        .alias(f"q{i}") for i in range(len(probs))])
+    return ranked.groupBy("g").agg(*aggs).select(
+        "g", *[(F.col(f"_lo{i}") + F.col(f"_frac{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"q{i}")
+               for i in range(len(probs))])

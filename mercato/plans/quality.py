@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.operators.stats import grouped_quantiles
+from mercato.operators.stats import quantiles_of_counts, ranked_counts
 from mercato.sources.schemas import PRIMARY_KEYS, TABLE_NAMES
 from mercato.sources.tables import read_tables
 
@@ -206,20 +206,18 @@ OUTLIER_COLUMNS = (("order_items", "price"), ("order_items", "freight_value"),
 def fence_report(values: DataFrame) -> DataFrame:
     """Exact quartiles, 1.5 IQR fences and outlier counts per ``column_name``.
 
-    ``values`` is long form (column_name, v).  The quartiles of all columns
-    come from one grouped quantile pass; the fences (one row per column) are
-    broadcast back to the values for a single counting aggregation.
+    ``values`` is long form (column_name, v) and is read once: quartiles and
+    outliers both come from the stored counts of its distinct values.
     """
-    q = grouped_quantiles(values, "column_name", "v", [0.25, 0.75]).select(
-        "column_name", F.col("q0").alias("q1"), F.col("q1").alias("q3"))
+    ranked = ranked_counts(values, "column_name", "v")
+    q = quantiles_of_counts(ranked, [0.25, 0.75]).select("g", F.col("q0").alias("q1"), F.col("q1").alias("q3"))
     fences = q.select("*", (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lower"),
                       (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("upper"))
-    v = F.col("v")
-    return (values.filter(v.isNotNull()).join(F.broadcast(fences), "column_name")
-            .groupBy("column_name")
-            .agg(F.count(F.lit(1)).alias("values"), F.first("q1").alias("q1"), F.first("q3").alias("q3"),
+    outside = (F.col("v") < F.col("lower")) | (F.col("v") > F.col("upper"))
+    return (ranked.join(F.broadcast(fences), "g").groupBy(F.col("g").alias("column_name"))
+            .agg(F.sum("cnt").alias("values"), F.first("q1").alias("q1"), F.first("q3").alias("q3"),
                  F.first("lower").alias("lower"), F.first("upper").alias("upper"),
-                 F.count_if((v < F.col("lower")) | (v > F.col("upper"))).alias("outliers")))
+                 F.sum(F.when(outside, F.col("cnt")).otherwise(0)).alias("outliers")))
 
 
 def dq_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -252,7 +250,7 @@ def dq_review_text_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count(m).alias("with_message"),
         F.count_if(m == F.lit("")).alias("empty"),
-        F.count_if((m != F.lit("")) & m.rlike(r"^\s+$")).alias("blank"),
+        F.count_if((m != F.lit("")) & m.rlike(r"(?U)^\s+$")).alias("blank"),
         F.count_if(m.contains("\n") | m.contains("\r")).alias("multi_line"),
         F.count_if(F.char_length(m) > LONG_MESSAGE_CHARS).alias("long"))
 
@@ -260,7 +258,7 @@ def dq_review_text_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 DQ_REVIEW_TEXT_PROFILE_SQL = r"""
 SELECT count(*) AS rows, count(review_comment_message) AS with_message,
        count(*) FILTER (WHERE review_comment_message = '') AS empty,
-       count(*) FILTER (WHERE review_comment_message <> '' AND regexp_full_match(review_comment_message, '[\s\x0B]+')) AS blank,
+       count(*) FILTER (WHERE review_comment_message <> '' AND regexp_full_match(review_comment_message, '[\s\x0B\x{85}\p{Z}]+')) AS blank,
        count(*) FILTER (WHERE contains(review_comment_message, chr(10)) OR contains(review_comment_message, chr(13))) AS multi_line,
        count(*) FILTER (WHERE length(review_comment_message) > 1000) AS long
 FROM order_reviews

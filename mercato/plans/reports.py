@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.modeling.train import load_run
+from mercato.operators.master import master_orders
 from mercato.plans import orders as od
 from mercato.plans import segments as sg
 from mercato.sources.sinks import counts_frame, output_dir, run_concurrently, write_counted
-from mercato.sources.tables import read_tables
+from mercato.sources.tables import MarketTables, read_tables
 
 MASTER_SAMPLE_ROWS = 50_000
 
@@ -49,6 +50,24 @@ def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return k.select(F.inline(F.array(*structs))).select("metric", "value")
 
 
+def first_orders(t: MarketTables, rows: int) -> DataFrame:
+    """Master rows of the first ``rows`` orders by id.
+
+    The orders are chosen first, and only their items, payments and reviews
+    are aggregated.  The list of ids has at most ``rows`` entries, so it is
+    broadcast to the scans.
+    """
+    orders = t.order_headers.orderBy("order_id").limit(rows)
+    ids = F.broadcast(orders.select("order_id").distinct())
+
+    def of_these(table: DataFrame) -> DataFrame:
+        return table.join(ids, "order_id", "left_semi")
+
+    customers = t.customers.join(F.broadcast(orders.select("customer_id").distinct()), "customer_id", "left_semi")
+    return master_orders(orders, customers, of_these(t.order_items), of_these(t.order_payments),
+                         of_these(t.order_reviews), t.products, t.sellers, t.category_translation).orderBy("order_id")
+
+
 SHEETS = ("master_sample", "kpis", "threshold_tuning", "state_late_rate", "review_late", "monthly_revenue")
 
 
@@ -56,10 +75,8 @@ def report_workbook_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the six report tables under their sheet names and report their row counts."""
     t = read_tables(spark, source_dir)
     run = load_run(spark, source_dir)
-    master = od.build_master(spark, source_dir)
     sheets = {
-        # A total order (order_id) before the limit: the sample is reproducible.
-        "master_sample": master.orderBy("order_id").limit(MASTER_SAMPLE_ROWS),
+        "master_sample": first_orders(t, MASTER_SAMPLE_ROWS),
         "kpis": od.kpi_frame(t),
         "threshold_tuning": spark.read.parquet(run.path("thresholds")),
         "state_late_rate": sg.late_by_customer_state(spark, source_dir, min_orders=500),

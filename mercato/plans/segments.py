@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from itertools import product as pairs
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import SUM_MONEY, days_between, late_flag
@@ -18,6 +18,7 @@ from mercato.operators.order_aggregates import (order_item_sums, order_main_sell
                                                 order_review_score)
 from mercato.operators.prefix import rank_desc
 from mercato.plans.business import DAYS_SQL, LATE_SQL
+from mercato.session import work_root
 from mercato.sources.tables import read_tables
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -350,30 +351,21 @@ def _order_measures(t) -> DataFrame:
 def numeric_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairwise Pearson correlation of eight order measures in long form (64 rows).
 
-    Each order row is unpivoted into one (pair, x, y) row per unordered pair
-    of measures, and one grouped aggregation computes every r: the buffers
-    are a few moments per pair, combined map-side.  r is null for fewer than
-    two complete pairs or a zero variance.  Each unordered pair is computed
-    once and emitted in both orders, so r is exactly symmetric.
+    One aggregation over the orders holds the moments of every unordered pair.
+    r is null for fewer than two complete pairs or a zero variance.  Each pair
+    is computed once and listed in both orders, so r is exactly symmetric.
     """
-    t = read_tables(spark, source_dir)
     m = CORRELATION_MEASURES
-    unordered = [(m[i], m[j]) for i in range(len(m)) for j in range(i, len(m))]
-    long = _order_measures(t).select(F.inline(F.array(*[
-        F.struct(F.lit(x).alias("var_x"), F.lit(y).alias("var_y"), F.col(x).alias("x"), F.col(y).alias("y"))
-        for x, y in unordered])))
-    xs = F.when(F.col("y").isNotNull(), F.col("x"))
-    ys = F.when(F.col("x").isNotNull(), F.col("y"))
-    denom = F.nullif(F.stddev_samp(xs) * F.stddev_samp(ys), F.lit(0.0))
-    r = long.groupBy("var_x", "var_y").agg(F.try_divide(F.covar_samp("x", "y"), denom).alias("r"))
-    same = F.array(F.struct(F.col("var_x"), F.col("var_y"), F.col("r")))
-    both = F.array(F.struct(F.col("var_x"), F.col("var_y"), F.col("r")),
-                   F.struct(F.col("var_y").alias("var_x"), F.col("var_x").alias("var_y"), F.col("r")))
-    order = {name: i for i, name in enumerate(m)}
-    pos = F.element_at(F.create_map(*[x for k, v in order.items() for x in (F.lit(k), F.lit(v))]), F.col("var_x"))
-    pos_y = F.element_at(F.create_map(*[x for k, v in order.items() for x in (F.lit(k), F.lit(v))]), F.col("var_y"))
-    return (r.select(F.inline(F.when(F.col("var_x") == F.col("var_y"), same).otherwise(both)))
-            .orderBy(pos, pos_y))
+
+    def r(x: str, y: str) -> Column:
+        xs, ys = F.when(F.col(y).isNotNull(), F.col(x)), F.when(F.col(x).isNotNull(), F.col(y))
+        return F.try_divide(F.covar_samp(x, y), F.nullif(F.stddev_samp(xs) * F.stddev_samp(ys), F.lit(0.0)))
+
+    moments = _order_measures(read_tables(spark, source_dir)).agg(
+        *[r(m[i], m[j]).alias(f"r_{i}_{j}") for i in range(len(m)) for j in range(i, len(m))])
+    return moments.select(F.inline(F.array(*[
+        F.struct(F.lit(x).alias("var_x"), F.lit(y).alias("var_y"), F.col(f"r_{min(i, j)}_{max(i, j)}").alias("r"))
+        for i, x in enumerate(m) for j, y in enumerate(m)])))
 
 
 def _correlation_sql() -> str:
@@ -438,8 +430,9 @@ GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST
 def seller_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sellers with item lines, orders, revenue and share, late rate, and both ranks.
 
-    Ranks are computed over the distinct revenue and late-rate values with
-    parallel running totals, not a single-task window over all sellers.
+    The row per seller is stored once.  Ranks are computed over the distinct
+    revenue and late-rate values with parallel running totals, not a
+    single-task window over all sellers.
     """
     t = read_tables(spark, source_dir)
     items = t.order_items.select("seller_id", "order_id", "price")
@@ -455,7 +448,9 @@ def seller_performance(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("seller_id", "item_lines", "orders", "revenue",
                     F.try_divide(F.col("revenue").cast("double"), F.nullif(total, F.lit(0.0)))
                     .alias("revenue_share"), "late_rate"))
-    ranked = rank_desc(rank_desc(base, "revenue", "revenue_rank"), "late_rate", "late_rank")
+    work_root(spark)
+    by_revenue = rank_desc(base.checkpoint(), "revenue", "revenue_rank")
+    ranked = rank_desc(by_revenue.checkpoint(), "late_rate", "late_rank")
     return (ranked.select("seller_id", "item_lines", "orders", "revenue", "revenue_share", "late_rate",
                           "revenue_rank", "late_rank")
             .orderBy("revenue_rank", "seller_id"))
