@@ -114,7 +114,7 @@ def _link_cells(percent: int):
 def _verified(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Confirmed links inside each cell of ``members`` (cell, doc)."""
     buckets = 4 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (members.join(sets, "doc").withColumn("bucket", F.pmod(F.xxhash64("cell"), F.lit(buckets)))
+    return (members.join(sets.hint("merge"), "doc").withColumn("bucket", F.pmod(F.xxhash64("cell"), F.lit(buckets)))
             .groupBy("bucket").applyInArrow(_link_cells(percent), "a long, b long").where("a != b").distinct())
 
 
@@ -130,6 +130,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     many copies never becomes all its pairs.  A list longer than ``LIST_PART``
     is compared part against part, first each part with the list's smallest
     document, so that even the longest one is covered exactly in small tasks.
+    The table of list members grows with the input, so no join broadcasts it.
 
     Returns per input row ``doc_id``, ``n_shingles``, ``component_id`` (smallest
     id reachable over links, itself included) and ``kept`` (it is the smallest).
@@ -151,7 +152,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             "doc", "coordinate", "length", "least", F.xxhash64("coordinate", "value").alias("list"),
             F.ceil(F.col("length") / LIST_PART).alias("parts"))
             .withColumn("part", F.pmod(F.xxhash64("doc"), "parts")))
-        sets = work.store(texts.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+        listed = members.select(F.col("doc").alias("doc_id")).distinct()
+        sets = work.store(texts.join(listed.hint("merge"), "doc_id", "left_semi")
                           .mapInArrow(_full_sets(shingle), "doc_id long, shingles binary")
                           .withColumnRenamed("doc_id", "doc"))
         first = members.where(F.col("coordinate") < PREFIX)
