@@ -22,38 +22,42 @@ ENTRY_BITS = 8
 MOST_LEVELS = 40
 # Weight of the bigram estimate after a known and after an unknown bigram.
 AFTER_KNOWN, AFTER_UNKNOWN = 0.5, 0.03
-# Stored rows that answer no block: totals over all words, and counted bigrams.
-TOTALS, BIGRAMS = -1, -2
+# Source of the stored rows that answer no block but hold totals over all words.
+TOTALS = -1
 
 
 class CountFilter:
-    """A Bloom filter that holds an n-gram once for each power of two up to its count, from 2 ** ``least`` on."""
+    """A Bloom filter that holds an n-gram once for each power of two up to its count.
 
-    def __init__(self, bits: np.ndarray, segments: int, least: int):
-        self.bits, self.segments, self.least = bits, segments, least
-        self.size = 8 * len(bits) // segments
+    Its size follows from the entries it has to hold, so no n-gram is left out.
+    """
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        levels = np.frexp(counts)[1] - 1
+        self.size = ENTRY_BITS * int((levels + 1).sum())
+        self.bits = np.zeros(self.size, bool)
+        for level in range(int(levels.max(initial=-1)) + 1):
+            grams, levels = grams[levels >= level], levels[levels >= level]
+            for bit in self._places(grams, level):
+                self.bits[bit] = True
 
-    @staticmethod
-    def place(grams: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
-        """Bit of a probe inside the n-gram's segment of ``size`` bits."""
+    def _places(self, grams: np.ndarray, level: int) -> Iterator[np.ndarray]:
         spread = mix(grams ^ mix(np.array([level + 1], np.uint64)))
-        return ((spread + np.uint64(probe) * (spread >> np.uint64(32))) & np.uint64(0xFFFFFFFF)) % np.uint64(size)
-
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """Counts rounded down to a power of two, found by probing until a membership test fails; 0 if the first does."""
-        out = np.zeros(len(grams))
-        if not self.size:
-            return out
-        at = np.arange(len(grams))
-        for level in range(self.least, MOST_LEVELS):
-            for probe in range(PROBES):
-                segment = ((grams >> np.uint64(32)) * np.uint64(self.segments)) >> np.uint64(32)
-                bit = segment * np.uint64(self.size) + self.place(grams, level, probe, self.size)
-                found = (self.bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                grams, at = grams[found], at[found]
+        for probe in range(PROBES):
+            yield (spread + np.uint64(probe) * (spread >> np.uint64(32) | np.uint64(1))) % np.uint64(self.size)
+
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """How many powers of two, from 1 on, pass the membership test before one fails; 0 for an unknown n-gram."""
+        out = np.zeros(len(grams), np.uint8)
+        at = np.arange(len(grams) if self.size else 0)
+        for level in range(MOST_LEVELS):
+            found = np.ones(len(at), bool)
+            for bit in self._places(grams[at], level) if len(at) else ():
+                found &= self.bits[bit]
+            at = at[found]
             if not len(at):
                 break
-            out[at] = 2.0 ** level
+            out[at] = level + 1
         return out
 
 
@@ -70,107 +74,74 @@ def _bigrams(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mix(before * _SPREAD + tokens)
 
 
+def _letters(source: int, grams: list[np.ndarray], learnt: list[np.ndarray], groups: int) -> dict[str, list]:
+    distinct, which = np.unique(np.concatenate(grams), return_inverse=True)
+    uses = np.bincount(which, weights=np.concatenate(learnt)).astype(np.int64)
+    return letters(source, distinct, groups, uses)
+
+
 def _count(groups: int):
     def count(key: tuple, table: pa.Table) -> pa.Table:
-        """Words of a block with their counts in training texts, then bigrams of training texts."""
+        """Words of a block, then its bigrams, with their counts in training texts."""
         held_out = table["held_out"].to_numpy()
         words, pairs, learnt = [], [], []
         for row, tokens, before, doc in _tokens(table):
             train = ~held_out[row + doc]
             words.append(tokens)
             learnt.append(train)
-            pairs.append(_bigrams(before, tokens)[train])
-        source = key[0].as_py()
-        word, which = np.unique(np.concatenate(words), return_inverse=True)
-        uses = np.bincount(which, weights=np.concatenate(learnt)).astype(np.int64)
-        pair, pair_uses = np.unique(np.concatenate(pairs), return_counts=True)
-        asked, told = letters(source, word, groups, uses), letters(source, pair, groups, pair_uses)
-        told["target"] = [groups + target for target in told["target"]]
-        return pa.table({name: pa.array(asked[name] + told[name], kind) for name, kind in (
+            pairs.append(_bigrams(before, tokens))
+        of_words, of_pairs = (_letters(key[0].as_py(), grams, learnt, groups) for grams in (words, pairs))
+        of_pairs["target"] = [groups + target for target in of_pairs["target"]]
+        return pa.table({name: pa.array(of_words[name] + of_pairs[name], kind) for name, kind in (
             ("target", pa.int32()), ("source", pa.int32()), ("c0", pa.binary()), ("c1", pa.binary()))})
     return count
 
 
 def _add_up(groups: int):
     def add_up(key: tuple, table: pa.Table) -> pa.Table:
-        """Total counts: of words for the blocks that asked, of repeated bigrams for the filter."""
+        """Answer the blocks that sent a group of hashes: total counts of words, levels of bigrams in the group's filter."""
         value, rows = column(table, "c0", np.uint64)
         uses, _ = column(table, "c1", np.int64)
         distinct, which = np.unique(value, return_inverse=True)
         total = np.bincount(which, weights=uses).astype(np.int64)
-        target = key[0].as_py()
-        if target >= groups:
-            repeated = total > 1
-            return pa.table({"source": pa.array([BIGRAMS], pa.int32()), "target": pa.array([target - groups], pa.int32()),
-                             "c0": [distinct[repeated].tobytes()], "c1": [total[repeated].tobytes()]})
+        target, sources = key[0].as_py(), table["source"].to_pylist()
         ends = np.cumsum(rows)
-        answers = total[which]
-        return pa.table({
-            "source": pa.array([*table["source"].to_pylist(), TOTALS], pa.int32()),
-            "target": pa.array([target] * (len(rows) + 1), pa.int32()),
-            "c0": [*[value[a:b].tobytes() for a, b in zip(ends - rows, ends)], b""],
-            "c1": [*[answers[a:b].tobytes() for a, b in zip(ends - rows, ends)],
-                   np.array([total.sum(), (total > 0).sum()], np.int64).tobytes()]})
+        if target >= groups:
+            kept = total > 1
+            levels = CountFilter(distinct[kept], total[kept]).levels(distinct)[which]
+            # A block knows its own bigrams, and their order.
+            hashes, answers = [b""] * len(rows), [levels[a:b].tobytes() for a, b in zip(ends - rows, ends)]
+        else:
+            counts = total[which]
+            sources.append(TOTALS)
+            hashes = [*[value[a:b].tobytes() for a, b in zip(ends - rows, ends)], b""]
+            answers = [*[counts[a:b].tobytes() for a, b in zip(ends - rows, ends)],
+                       np.array([total.sum(), (total > 0).sum()], np.int64).tobytes()]
+        return pa.table({"source": pa.array(sources, pa.int32()), "target": pa.array([target] * len(sources), pa.int32()),
+                         "c0": pa.array(hashes, pa.binary()), "c1": pa.array(answers, pa.binary())})
     return add_up
 
 
-def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many bigrams reach each power of two, per row."""
-    for batch in batches:
-        rows = []
-        for counts in batch["c1"].to_pylist():
-            level = np.log2(np.frombuffer(counts, np.int64)).astype(int)
-            reach = np.cumsum(np.bincount(level, minlength=MOST_LEVELS)[::-1])[::-1]
-            rows.append(reach[:MOST_LEVELS])
-        yield pa.record_batch([pa.array(rows, pa.list_(pa.int64()))], ["reach"])
-
-
-def _segment(size: int, least: int):
-    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for grams, counts in zip(batch["c0"].to_pylist(), batch["c1"].to_pylist()):
-                grams, counts = np.frombuffer(grams, np.uint64), np.frombuffer(counts, np.int64)
-                bits = np.zeros(size, bool)
-                for level in range(least, MOST_LEVELS):
-                    grams, counts = grams[counts >= 2 ** level], counts[counts >= 2 ** level]
-                    for probe in range(PROBES if len(grams) else 0):
-                        bits[CountFilter.place(grams, level, probe, size)] = True
-                out.append(np.packbits(bits, bitorder="little").tobytes())
-            yield pa.record_batch([batch["target"], pa.array(out, pa.binary())], ["target", "bits"])
-    return segment
-
-
-def build_filter(bigrams: DataFrame, segments: int, most_bits: int) -> CountFilter:
-    """Filter of the most frequent bigrams that fit into ``most_bits``, whatever the size of the corpus."""
-    reach = (bigrams.mapInArrow(_levels, "reach array<long>").select(F.posexplode("reach").alias("level", "n"))
-             .groupBy("level").agg(F.sum("n").alias("n")).orderBy("level").collect())
-    entries = np.zeros(MOST_LEVELS + 1, np.int64)
-    for row in reach:
-        entries[row["level"]] = row["n"]
-    needed = ENTRY_BITS * np.cumsum(entries[::-1])[::-1]
-    least = max(1, int(np.argmax(needed <= most_bits)))
-    size = -(-int(needed[least]) // segments // 8) * 8
-    if not size:
-        return CountFilter(np.zeros(0, np.uint8), segments, least)
-    bits = np.zeros(segments * size // 8, np.uint8)
-    for row in bigrams.mapInArrow(_segment(size, least), "target int, bits binary").toLocalIterator():
-        start = row["target"] * size // 8
-        bits[start:start + size // 8] = np.frombuffer(row["bits"], np.uint8)
-    return CountFilter(bits, segments, least)
-
-
-def _score(shared, tokens_total: int, distinct: int):
+def _score(groups: int, tokens_total: int, distinct: int):
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        word, uses = column(answers, "c0", np.uint64)[0], column(answers, "c1", np.int64)[0]
+        answers = answers.sort_by("target")
+        of_words = int(np.searchsorted(answers["target"].to_numpy(), groups))
+        word, uses = (column(answers[:of_words], name, kind)[0] for name, kind in (("c0", np.uint64), ("c1", np.int64)))
         order = np.argsort(word)
         word, uses = word[order], uses[order]
-        sums = []
-        for _, tokens, before, doc in _tokens(table):
+        parts = list(_tokens(table))
+        # Groups follow the leading bits of the hashes, so the answers lie in the order of the distinct bigrams.
+        levels = column(answers[of_words:], "c1", np.uint8)[0]
+        pairs = [_bigrams(before, tokens) for _, tokens, before, _ in parts]
+        which = np.unique(np.concatenate(pairs), return_inverse=True)[1] if pairs else np.zeros(0, int)
+        counts = np.where(levels > 0, 2.0 ** (levels - 1.0), 0)[which]
+        sums, at = [], 0
+        for _, tokens, before, doc in parts:
             own = uses[np.searchsorted(word, tokens)]
             context = np.concatenate([uses[np.searchsorted(word, before[:1])], own[:-1]])
             base = (own + 1) / (tokens_total + distinct + 1)
-            pair = shared.value.counts(_bigrams(before, tokens))
+            pair = counts[at:at + len(tokens)]
+            at += len(tokens)
             known = np.concatenate([[False], pair[:-1] > 0]) & (before != END)
             weight = np.where(known, AFTER_KNOWN, AFTER_UNKNOWN)
             mixed = (1 - weight) * base + weight * np.minimum(pair / np.maximum(context, 1), 1)
@@ -185,16 +156,15 @@ def _score(shared, tokens_total: int, distinct: int):
     return score
 
 
-def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
-                filter_bits: int = 1 << 28) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Learn word and bigram counts from the texts that are not ``held_out``, and score all texts.
 
-    All words and bigrams are counted.  Word counts stay exact and reach each
-    block of texts as answers to its own distinct words.  Bigram counts, rounded
-    down to powers of two, go into a Bloom filter that is broadcast; a scorer
-    probes for 2, 4, 8, ... until a test fails.  The filter has at most
-    ``filter_bits`` bits: it leaves out bigrams below the smallest count for which
-    it fits, and those fall back to the word probability like unseen ones.
+    All words and bigrams are counted, each in the group that its hash names, and
+    reach every block of texts as answers to its own distinct words and bigrams.
+    Word counts are exact.  Bigram counts of at least 2, rounded down to powers of
+    two, go into a Bloom filter; a question probes for 2, 4, 8, ... until a test
+    fails.  Every group has a filter of its own, as large as its bigrams need, so
+    the model grows with the corpus while no task holds more than a group.
 
     Returns per input row ``doc_id``, ``held_out``, ``n_tokens`` (words and one
     end), ``n_known`` (tokens of training texts), ``train_tokens``, ``base_score``
@@ -211,9 +181,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             _add_up(groups), "source int, target int, c0 binary, c1 binary"))
         totals = [np.frombuffer(row["c1"], np.int64) for row in counted.where(F.col("source") == TOTALS).select("c1").collect()]
         tokens_total, distinct = (int(n) for n in np.sum([np.zeros(2, np.int64), *totals], axis=0))
-        shared = spark.sparkContext.broadcast(build_filter(counted.where(F.col("source") == BIGRAMS), groups, filter_bits))
         id_type = texts.schema["doc_id"].dataType.simpleString()
         scored = texts.groupBy("source").cogroup(counted.where("source >= 0").groupBy("source")).applyInArrow(
-            _score(shared, tokens_total, distinct),
+            _score(groups, tokens_total, distinct),
             f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
         return work.keep(scored.withColumn("train_tokens", F.lit(tokens_total)))

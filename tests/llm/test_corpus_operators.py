@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from mercato.llm.contamination import find_items
 from mercato.llm.exact_dedup import drop_exact_copies, exact_duplicates
-from mercato.llm.language_model import score_texts
+from mercato.llm.language_model import CountFilter, score_texts
 from mercato.llm.near_dedup import link_sets, near_duplicates
 from mercato.llm.packing import encode_pieces, pack_sequences
 from mercato.llm.personal_data import find_personal_data, pattern_spans, train_tagger
@@ -208,6 +208,16 @@ def test_scores_rest_on_exact_word_counts(spark):
     assert sum(r["score"] for r in rows if r["doc_id"] < 30) > sum(r["base_score"] for r in rows if r["doc_id"] < 30)
 
 
+@pytest.mark.parametrize("size", [0, 10, 1000, 300_000])
+def test_count_filter_keeps_every_entry_at_any_size(size):
+    rng = np.random.default_rng(size)
+    grams, counts = rng.integers(0, 1 << 63, 2 * size, dtype=np.uint64), rng.integers(1, 9, size)
+    levels = CountFilter(grams[:size], counts).levels(grams)
+    assert (levels[:size] >= np.floor(np.log2(counts)) + 1).all()
+    # A few questions get a wrong yes, as many in a large filter as in a small one.
+    assert (levels[:size] > np.floor(np.log2(counts)) + 1).sum() + (levels[size:] > 0).sum() <= 0.03 * 2 * size + 3
+
+
 def test_items_inside_documents_equal_brute_force(spark):
     long = WORD.findall(TEXTS[30])
     items = [(1, " ".join(long[7000:7030]).replace("a", "A")), (2, " ".join(long[100:130] + ["other"] * 30)), (3, None), (4, "one"),
