@@ -107,7 +107,7 @@ def _add_up(groups: int):
         target, sources = key[0].as_py(), table["source"].to_pylist()
         ends = np.cumsum(rows)
         if target >= groups:
-            kept = total > 1
+            kept = total > 0
             levels = CountFilter(distinct[kept], total[kept]).levels(distinct)[which]
             # A block knows its own bigrams, and their order.
             hashes, answers = [b""] * len(rows), [levels[a:b].tobytes() for a, b in zip(ends - rows, ends)]
@@ -124,14 +124,15 @@ def _add_up(groups: int):
 
 def _score(groups: int, tokens_total: int, distinct: int):
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("target")
-        of_words = int(np.searchsorted(answers["target"].to_numpy(), groups))
-        word, uses = (column(answers[:of_words], name, kind)[0] for name, kind in (("c0", np.uint64), ("c1", np.int64)))
+        # Answers about bigrams hold no hashes.
+        word = column(answers, "c0", np.uint64)[0]
+        target, packed = answers["target"].to_numpy(), answers["c1"].to_pylist()
+        uses = np.frombuffer(b"".join(part for part, group in zip(packed, target) if group < groups), np.int64)
         order = np.argsort(word)
         word, uses = word[order], uses[order]
         parts = list(_tokens(table))
         # Groups follow the leading bits of the hashes, so the answers lie in the order of the distinct bigrams.
-        levels = column(answers[of_words:], "c1", np.uint8)[0]
+        levels = np.frombuffer(b"".join(packed[i] for i in np.argsort(target) if target[i] >= groups), np.uint8)
         pairs = [_bigrams(before, tokens) for _, tokens, before, _ in parts]
         which = np.unique(np.concatenate(pairs), return_inverse=True)[1] if pairs else np.zeros(0, int)
         counts = np.where(levels > 0, 2.0 ** (levels - 1.0), 0)[which]
@@ -161,10 +162,10 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     All words and bigrams are counted, each in the group that its hash names, and
     reach every block of texts as answers to its own distinct words and bigrams.
-    Word counts are exact.  Bigram counts of at least 2, rounded down to powers of
-    two, go into a Bloom filter; a question probes for 2, 4, 8, ... until a test
-    fails.  Every group has a filter of its own, as large as its bigrams need, so
-    the model grows with the corpus while no task holds more than a group.
+    Word counts are exact.  Bigram counts, rounded down to powers of two, go into a
+    Bloom filter; a question probes for 1, 2, 4, ... until a test fails.  Every
+    group has a filter of its own, as large as its bigrams need, so the model grows
+    with the corpus while no task holds more than a group.
 
     Returns per input row ``doc_id``, ``held_out``, ``n_tokens`` (words and one
     end), ``n_known`` (tokens of training texts), ``train_tokens``, ``base_score``
