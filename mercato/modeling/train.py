@@ -2,8 +2,8 @@
 
 ``train_late_risk`` runs the whole training job and stores every artefact
 below one folder (a "run"); ``load_run`` returns the stored run, training
-first when none exists for the current input files.  Scoring, curves and
-reports then read the stored artefacts instead of training again.
+first when there is none.  Scoring, curves and reports then use the stored
+artefacts instead of training again.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.modeling import preprocess as pp
@@ -168,15 +168,6 @@ def train_late_risk(spark: SparkSession, source_dir: str) -> Run:
     }
     write_json_document(metrics_frame(spark, metrics), f"{root}/metrics.json")
 
-    # Score every delivered order (training rows included) with the selected model.
-    scored = _score(selected, table).select(
-        "order_id", F.col(LABEL).cast("int").alias("late_delivery"),
-        F.col("score").alias("late_risk_score"),
-        (F.col("score") >= F.lit(best["threshold"])).cast("int").alias("late_risk_flag"),
-        F.col("is_test").cast("int").alias("is_test"))
-    with _step("scoring"):
-        write_table(scored, f"{root}/scores")
-
     files.write_text(spark, f"{run_root(spark, source_dir)}/{CURRENT_RUN}", json.dumps({"root": root, "metrics": metrics}))
     return Run(root, metrics)
 
@@ -204,10 +195,10 @@ def load_model(run: Run) -> PipelineModel:
     return PipelineModel.load(run.path("model"))
 
 
-def score_frame(model: PipelineModel, features: DataFrame, threshold: float) -> DataFrame:
-    """Score feature rows with a stored model and flag those at or above ``threshold``."""
+def score_frame(model: PipelineModel, features: DataFrame, threshold: float, *more: Column) -> DataFrame:
+    """Score feature rows with a stored model and flag those at or above ``threshold``; keep the columns ``more``."""
     return _score(model, features).select(
-        "order_id", F.col("score").alias("late_risk_score"),
+        "order_id", *more, F.col("score").alias("late_risk_score"),
         (F.col("score") >= F.lit(threshold)).cast("int").alias("late_risk_flag"))
 
 

@@ -1,8 +1,8 @@
 """Jobs of the late-delivery risk model.
 
 ``late_risk_model_train`` trains and stores a run; the other jobs read the
-stored run of the same input folder (training first only when there is
-none, or when the input files changed since).
+stored run of the same input folder and train first only when there is none.
+Orders are scored as the tables are now, with the stored model and threshold.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mercato.modeling.features import CATEGORICAL_FEATURES, LABEL, delivered_labels, feature_table
 from mercato.modeling.split import stratified_split
-from mercato.modeling.train import METRICS_SCHEMA, load_run, metrics_frame, train_late_risk
+from mercato.modeling.train import METRICS_SCHEMA, load_model, load_run, metrics_frame, score_frame, train_late_risk
 from mercato.operators import evaluation as ev
 from mercato.operators.prefix import dense_positions
 from mercato.sources.sinks import output_dir, write_and_read, write_json_document
@@ -101,10 +101,20 @@ def feature_onehot_index(spark: SparkSession, source_dir: str) -> DataFrame:
     return onehot_index(train, modes)
 
 
-def score_delivered_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every delivered order scored by the selected model, flagged at the tuned threshold."""
+def _scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The delivered orders of the current tables under the stored model; those it was tested on have ``is_test`` 1."""
     run = load_run(spark, source_dir)
-    return spark.read.parquet(run.path("scores"))
+    held_out = (spark.read.parquet(run.path("split")).filter(F.col("is_test") == 1)
+                .select("order_id", "is_test").distinct())
+    scored = score_frame(load_model(run), feature_table(read_tables(spark, source_dir)),
+                         float(run.metrics["optimal_threshold"]), F.col(LABEL).cast("int").alias("late_delivery"))
+    return scored.join(held_out, "order_id", "left").select(
+        "order_id", "late_delivery", "late_risk_score", "late_risk_flag", F.coalesce("is_test", F.lit(0)).alias("is_test"))
+
+
+def score_delivered_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every delivered order scored by the selected model, flagged at the tuned threshold; the table is stored."""
+    return write_and_read(_scores(spark, source_dir), output_dir(spark, source_dir, "scored_orders"))
 
 
 def threshold_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -154,10 +164,6 @@ def feature_importance(spark: SparkSession, source_dir: str, top: int = 20) -> D
     return top_rows.select(F.row_number().over(w).cast("int").alias("rank"), "feature", "importance")
 
 
-def _scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spark.read.parquet(load_run(spark, source_dir).path("scores"))
-
-
 def risk_band_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scored delivered orders per band of predicted late risk, all five bands."""
     return ev.risk_band_counts(_scores(spark, source_dir))

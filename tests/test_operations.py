@@ -79,6 +79,14 @@ def test_queue_uses_the_stored_model_and_a_broken_training_changes_nothing(spark
         train.train_late_risk(spark, folder)
     assert train.load_run(spark, folder) == stored
     run_risk_queue(spark, folder, f"{out}/queue", f"{out}/progress")
+    # Orders that came after the training have scores as well, and were not held out by it.
+    scores = model.score_delivered_orders(spark, folder).collect()
+    delivered = [o for o, s in zip(headers["order_id"].to_pylist(), headers["order_status"].to_pylist()) if s == "delivered"]
+    assert sorted(r["order_id"] for r in scores) == sorted(delivered)
+    before = set(headers["order_id"].slice(0, half).to_pylist())
+    assert {r["order_id"] for r in scores if r["is_test"]} < before
+    assert sum(r["orders"] for r in model.risk_band_counts(spark, folder).collect()) == len(delivered)
+    assert model.mart_fact_risk_scores(spark, folder).count() == len(delivered)
     queue = spark.read.parquet(f"{out}/queue")
     rows = queue.count()
     assert rows == queue.select("order_id").distinct().count() > 0
