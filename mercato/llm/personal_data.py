@@ -29,6 +29,11 @@ WINDOW, STRIDE = 64, 32
 SURE = 0.95
 # Digits that make a number personal when no pattern confirms it.
 LEAST_DIGITS = 8
+DIGITS = frozenset("0123456789")
+# Label of characters from which nothing is learnt.
+UNSURE = 255
+# How often each item gets a neighbour for the training.
+COPIES = 2
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("learnt", pa.bool_())]))
 
 
@@ -37,8 +42,8 @@ def luhn(digits: str) -> bool:
     return (sum(values[::2]) + sum(sum(divmod(2 * d, 10)) for d in values[1::2])) % 10 == 0
 
 
-def pattern_spans(text: str) -> list[tuple[str, int, int]]:
-    """Leftmost matches of each kind that pass its check, by kind and position."""
+def pattern_spans(text: str, checksum: bool = True) -> list[tuple[str, int, int]]:
+    """Leftmost matches of each kind that pass its check, by kind and position; ``checksum`` is that of cards."""
     found, last = [], 0
     for match in DOMAIN.finditer(text) if "@" in text else ():
         start = match.start()
@@ -52,7 +57,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
             found.append(("ip", *match.span()))
     for match in CARD.finditer(text):
         digits = re.sub("[ -]", "", match[0])
-        if 16 <= len(digits) <= 19 and luhn(digits):
+        if 16 <= len(digits) <= 19 and (not checksum or luhn(digits)):
             found.append(("card", *match.span()))
     for match in PHONE.finditer(text) if "+" in text else ():
         if 8 <= len(re.sub("[^0-9]", "", match[0])) <= 15:
@@ -78,21 +83,51 @@ def _labels(size: int, spans: list[tuple[str, int, int]]) -> np.ndarray:
     return labels
 
 
+def _training_labels(text: str) -> np.ndarray:
+    """Labels by form alone, since single digits cannot show a checksum; UNSURE where a match is too long for one item."""
+    labels = _labels(len(text), pattern_spans(text, checksum=False))
+    for pattern, most in ((CARD, 19), (PHONE, 15)):
+        for match in pattern.finditer(text):
+            if sum(c in DIGITS for c in match[0]) > most:
+                a, b = match.span()
+                labels[a:b][labels[a:b] == 0] = UNSURE
+    return labels
+
+
 def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for text in batch["text"].to_pylist():
             symbols = encode(text)
             starts, windows = _windows(symbols)
-            labels = _labels(len(text), pattern_spans(text))
-            labels = np.concatenate([np.zeros(STRIDE, np.int64), labels, np.zeros(2 * WINDOW, np.int64)])
-            rows += [row.astype(np.uint8).tobytes() for row in np.hstack(
-                [windows, labels[starts[:, None] + STRIDE + np.arange(WINDOW)]])]
+            labels = np.concatenate([np.zeros(STRIDE, np.int64), _training_labels(text), np.zeros(2 * WINDOW, np.int64)])
+            labels = labels[starts[:, None] + STRIDE + np.arange(WINDOW)]
+            clear = (labels != UNSURE).all(axis=1)
+            rows += [row.astype(np.uint8).tobytes() for row in np.hstack([windows, labels])[clear]]
         yield pa.record_batch([pa.array(rows, pa.binary())], ["window"])
 
 
+def _side_by_side(windows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Windows in which an item of another window follows each item, which the patterns take for one long number."""
+    items = []
+    for row, own in enumerate(labels):
+        edges = np.flatnonzero(np.concatenate([[True], (own[1:] % 2 == 1) | ((own[1:] == 0) & (own[:-1] > 0)), [True]]))
+        # An item that touches an end of its window may be cut.
+        items += [(row, a, b) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()) if own[a] % 2 and 0 < a and b < WINDOW]
+    rng = np.random.default_rng(2)
+    made = []
+    for row, a, b in items * COPIES if items else ():
+        other, c, d = items[rng.integers(len(items))]
+        both = [np.concatenate([np.zeros(WINDOW, np.int64), x[row, :b], gap, x[other, c:d], x[row, b:], np.zeros(WINDOW, np.int64)])
+                for x, gap in ((windows, encode(" ")), (labels, np.zeros(1, np.int64)))]
+        start = WINDOW + a - int(rng.integers(WINDOW // 2))
+        made.append([x[start:start + WINDOW] for x in both])
+    made = np.array(made, np.int64).reshape(-1, 2, WINDOW)
+    return made[:, 0], made[:, 1]
+
+
 def train_tagger(docs: DataFrame, sample_docs: int = 1000, sample_windows: int = 5000) -> Tagger:
-    """Train on windows of at most ``sample_docs`` documents, labelled by the patterns.
+    """Train on windows of at most ``sample_docs`` documents, labelled by the patterns, and on their items side by side.
 
     Documents are chosen by a hash of their id among those that can hold personal data.
     """
@@ -102,7 +137,9 @@ def train_tagger(docs: DataFrame, sample_docs: int = 1000, sample_windows: int =
             .orderBy(F.xxhash64("window"), "window").limit(sample_windows).toArrow()["window"].to_pylist())
     both = np.frombuffer(b"".join(rows), np.uint8).reshape(-1, 2 * WINDOW).astype(np.int64)
     tagger = Tagger(2 * len(KINDS) + 1)
-    tagger.fit(both[:, :WINDOW], both[:, WINDOW:])
+    windows, labels = both[:, :WINDOW], both[:, WINDOW:]
+    more = _side_by_side(windows, labels)
+    tagger.fit(np.concatenate([windows, more[0]]), np.concatenate([labels, more[1]]))
     return tagger
 
 
@@ -125,8 +162,10 @@ def _tagged_spans(text: str, starts: np.ndarray, chances: np.ndarray) -> list[tu
 
 
 def _plausible(text: str, kind: str, start: int, end: int) -> bool:
-    part = text[start:end]
-    return "@" in part if kind == "email" else sum(c in "0123456789" for c in part) >= LEAST_DIGITS
+    digits = "".join(c for c in text[start:end] if c in DIGITS)
+    if kind == "card":
+        return 16 <= len(digits) <= 19 and luhn(digits)
+    return "@" in text[start:end] if kind == "email" else len(digits) >= LEAST_DIGITS
 
 
 def _find(tagger: Tagger):

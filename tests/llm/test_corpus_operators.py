@@ -17,13 +17,13 @@ from mercato.llm.exact_dedup import drop_exact_copies, exact_duplicates
 from mercato.llm.language_model import CountFilter, score_texts
 from mercato.llm.near_dedup import link_sets, near_duplicates
 from mercato.llm.packing import encode_pieces, pack_sequences
-from mercato.llm.personal_data import find_personal_data, pattern_spans, train_tagger
+from mercato.llm.personal_data import find_personal_data, luhn, pattern_spans, train_tagger
 from mercato.llm.quality import grades, train_grades
 from mercato.llm.repeats import remove_repeats
 from mercato.llm.storage import Workspace
 from mercato.llm.token_counts import count_tokens
 from mercato.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
-from tests.llm.texts import LOWER, WORD, frame, made_up_rows
+from tests.llm.texts import LOWER, WORD, frame, made_up_rows, words
 
 ROWS = made_up_rows()
 TEXTS = {row[0]: row[1] or "" for row in ROWS}
@@ -169,6 +169,34 @@ def test_personal_data(spark):
     assert found[901] == [(kind, start + 80) for kind, start in found[900]] and len(found[900]) == 4
 
 
+def test_items_side_by_side_are_found(spark):
+    # All addresses and numbers are made up for the test.
+    rng = np.random.default_rng(4)
+
+    def card() -> str:
+        digits = "4" + "".join(map(str, rng.integers(0, 10, 14)))
+        return next(digits + str(d) for d in range(10) if luhn(digits + str(d)))
+
+    def phone() -> str:
+        return f"+1 ({rng.integers(200, 999)}) 555-{rng.integers(1000, 9999)}"
+
+    def ip() -> str:
+        return ".".join(map(str, rng.integers(1, 255, 4)))
+
+    def text(*items: str) -> str:
+        return " ".join([*words(12, int(rng.integers(1 << 30))), *items, *words(12, int(rng.integers(1 << 30)))])
+
+    known = [(i, text((card, phone, ip)[i % 3]()), None, None, None) for i in range(300)]
+    tagger = train_tagger(frame(spark, known))
+    pairs = [(card(), card()) if i % 2 else (phone(), ip()) for i in range(40)]
+    docs = {i: text(*pair) for i, pair in enumerate(pairs)}
+    rows = find_personal_data(frame(spark, [(i, t, None, None, None) for i, t in docs.items()]), tagger).collect()
+    found = {r["doc_id"]: {docs[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"]} for r in rows}
+    assert sum(found[i] == set(pair) for i, pair in enumerate(pairs)) >= 36
+    # No pattern matches the cards, or the phone number before an address.
+    assert all(len(pattern_spans(t)) < 2 for t in docs.values())
+
+
 def test_tagger_gradient_agrees_with_differences():
     from mercato.llm.tagger import Tagger
     tagger, rng = Tagger(3), np.random.default_rng(0)
