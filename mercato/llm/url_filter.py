@@ -59,12 +59,27 @@ def redirect_target(url: Column) -> Column:
     return F.when(host != "", target)
 
 
+def _without_dots(path: Column) -> Column:
+    """Follow the ``.`` and ``..`` steps of a path that begins with a slash."""
+    def step(done: Column, part: Column) -> Column:
+        return (F.when(part == ".", done).when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+                .otherwise(F.concat(done, F.array(part))))
+    return F.array_join(F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step), "/")
+
+
 def _absolute(link: Column, url: Column) -> Column:
-    """Resolve a link against its page; null for empty links and for paths relative to the page's folder."""
+    """Resolve a link of an HTML page against the page's url; null for empty links and those that lead to no page."""
+    link = F.replace(link, F.lit("&amp;"), F.lit("&"))
     scheme = F.regexp_extract(url, r"(?s)^(.*?://)", 1)
-    return (F.when(link.contains("://"), link)
+    site, path = F.concat(scheme, url_host(url)), url_path(url)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path, r"(?s)^/(.*/)", 1))
+    below = F.concat(site, _without_dots(F.concat(folder, F.regexp_extract(link, r"(?s)^[^?#]*", 0))),
+                     F.regexp_extract(link, r"(?s)^[^?#]*(.*)$", 1))
+    return (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
             .when(link.startswith("//"), F.concat(F.substring_index(scheme, "/", 1), link))
-            .when(link.startswith("/"), F.concat(scheme, url_host(url), link)))
+            .when(link.startswith("/"), F.concat(site, link))
+            .when(link.startswith("?"), F.concat(site, path, link))
+            .when((link != "") & ~link.rlike(r"^(?:#|[A-Za-z][A-Za-z0-9+.-]*:)"), below))
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:

@@ -22,7 +22,7 @@ from mercato.llm.quality import grades, train_grades
 from mercato.llm.repeats import remove_repeats
 from mercato.llm.storage import Workspace
 from mercato.llm.token_counts import count_tokens
-from mercato.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from mercato.llm.url_filter import ALLOW, BLOCK, Rule, _absolute, judge_urls
 from tests.llm.texts import LOWER, WORD, frame, made_up_rows, words
 
 ROWS = made_up_rows()
@@ -155,6 +155,18 @@ def test_urls_follow_rules_and_aliases(spark):
                            (7, "free.net", None, ALLOW), (7, "free.net", None, ALLOW)])
 
 
+@pytest.mark.parametrize("link, target", [
+    ("new.html", "http://shop.com/de/new.html"), ("../de/./new.html?a=1", "http://shop.com/de/new.html?a=1"),
+    ("?a=1&amp;b=2", "http://shop.com/de/old.html?a=1&b=2"), ("/de/x?a=1&amp;b=2", "http://shop.com/de/x?a=1&b=2")])
+def test_relative_links_make_aliases(spark, link, target):
+    pages = [(1, "http://shop.com/de/old.html", f'<link rel="canonical" href="{link}">'), (2, target, "")]
+    rules = (Rule(BLOCK, "shop.com", "/de/old.html"),)
+    rows = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert {r["page_id"]: r["verdict"] for r in rows} == {1: BLOCK, 2: BLOCK}
+    resolved = spark.createDataFrame([(link, pages[0][1])], "link string, url string").select(_absolute(F.col("link"), F.col("url")))
+    assert resolved.first()[0] == target
+
+
 def test_personal_data(spark):
     # Invented addresses and numbers.
     text = "Mail a.b@mail.example.com, ip 10.0.0.256 and 10.0.0.25, card 4111 1111 1111 1111, call +1 (555) 010-9999."
