@@ -84,7 +84,30 @@ class ItemIndex:
         return found
 
 
-def _search(index: ItemIndex, names: pa.Array, size: int, share: float):
+class ShortItems:
+    """Hashes of the items with fewer words than a shingle, apart for each number of words."""
+
+    def __init__(self, sets: list[np.ndarray], words: np.ndarray, size: int):
+        self.tables = []
+        for n in range(1, size):
+            items = np.flatnonzero(words == n)
+            if len(items):
+                values = np.concatenate([sets[i] for i in items])
+                order = np.argsort(values)
+                self.tables.append((n, values[order], items[order]))
+
+    def inside(self, block: Block) -> Iterator[tuple[int, int]]:
+        """Pairs of a row and an item whose words follow each other in the row."""
+        for n, values, items in self.tables:
+            grams = windows(block.hashes, n) ^ np.uint64(n)
+            doc = block.doc[:len(grams)]
+            low, high = np.searchsorted(values, grams), np.searchsorted(values, grams, "right")
+            hits = (low < high) & (np.arange(len(grams)) + n <= block.first[doc + 1])
+            for row, a, b in np.unique(np.column_stack([doc, low, high])[hits], axis=0).tolist():
+                yield from ((row, item) for item in items[a:b].tolist())
+
+
+def _search(index: ItemIndex, short: ShortItems, names: pa.Array, size: int, share: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, items, parts = [], [], []
@@ -99,6 +122,10 @@ def _search(index: ItemIndex, names: pa.Array, size: int, share: float):
                         rows.append(block.row + row)
                         items.append(item)
                         parts.append(part)
+                for row, item in short.inside(block):
+                    rows.append(block.row + row)
+                    items.append(item)
+                    parts.append(1.0)
             yield pa.record_batch([batch["doc_id"].take(pa.array(rows, pa.int64())),
                                    names.take(pa.array(items, pa.int64())), pa.array(parts, pa.float64())],
                                   ["doc_id", "item_id", "containment"])
@@ -118,8 +145,8 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
     Returns ``doc_id``, ``item_id`` and ``containment`` per pair found, repeated
     rows included.  A-Z count as a-z.  Items and texts that are null or have no
-    words match nothing; one with fewer words than ``shingle`` is one shingle
-    and matches only a text of the same words.
+    words match nothing.  An item with fewer words than ``shingle`` is found where
+    all its words follow each other.
     """
     items = id_and_text(items, item_col, item_text_col)
     texts = id_and_text(docs, id_col, text_col)
@@ -128,8 +155,11 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     found = []
     for number in range(passes):
         block = items.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(passes)) == number).toArrow()
-        index = ItemIndex(list(shingle_sets(block["text"], shingle)))
+        sets = list(shingle_sets(block["text"], shingle))
+        words = np.concatenate([np.zeros(0, int), *[part.counts() for part in blocks(block["text"], lower=True)]])
+        index = ItemIndex([own if n >= shingle else own[:0] for own, n in zip(sets, words)])
+        short = ShortItems(sets, words, shingle)
         names = block["doc_id"].combine_chunks()
-        found.append(texts.mapInArrow(_search(index, names, shingle, share),
+        found.append(texts.mapInArrow(_search(index, short, names, shingle, share),
                                       f"doc_id {id_type}, item_id {item_type}, containment double"))
     return reduce(DataFrame.unionAll, found)

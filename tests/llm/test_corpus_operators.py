@@ -282,6 +282,16 @@ def test_items_inside_documents_equal_brute_force(spark):
     assert Counter((r["doc_id"], r["item_id"]) for r in rows) == want and want[(30, 1)] == 1
 
 
+def test_short_items_inside_longer_documents(spark):
+    texts = ["we saw a Red fox run by the old mill", "red fox", "fox red", "a red", "fox by the red fox", None]
+    items = ["red fox", "Fox", "a red fox run", "by the red fox x", "red fox", "mill red"]
+    rows = find_items(frame(spark, [(i, t, None, None, None) for i, t in enumerate(texts)]),
+                      spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    want = Counter((i, j, 1.0) for i, t in enumerate(texts) for j, item in enumerate(items)
+                   if t and f" {item.lower()} " in f" {t.lower()} ")
+    assert Counter((r["doc_id"], r["item_id"], r["containment"]) for r in rows) == want and len(want) == 11
+
+
 def test_empty_tables(spark):
     empty = frame(spark, [])
     path, _ = tokenizer("word_bpe_49k.json")
