@@ -40,16 +40,11 @@ def resolve_product_categories(products: DataFrame, translation: DataFrame) -> D
 def item_categories(items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
     """Item rows with the resolved category of their product.
 
-    The category is the English name, else the raw name, else null; items of
-    an unknown product get null too.
+    A product without a category counts as 'unknown'; only items of a product
+    that is not in ``products`` have none (null).
     """
-    names = translation.select("product_category_name", "product_category_name_english")
-    cats = (products.select("product_id", "product_category_name")
-            .join(names, "product_category_name", "left")
-            .select("product_id",
-                    F.coalesce("product_category_name_english",
-                               "product_category_name").alias("item_category")))
-    return items.join(cats, "product_id", "left")
+    cats = resolve_product_categories(products, translation)
+    return items.join(cats.select("product_id", F.col("product_category").alias("item_category")), "product_id", "left")
 
 
 def item_seller_states(items: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -83,7 +78,10 @@ def order_item_sums(items: DataFrame) -> DataFrame:
 
 
 def order_main_category(items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
-    """Per order: the most frequent resolved category of its items ('unknown' if none)."""
+    """Per order: the most frequent resolved category of its items.
+
+    'unknown' counts like any other category, and is used where no item has one.
+    """
     return (item_categories(items.select("order_id", "product_id"), products, translation)
             .groupBy("order_id")
             .agg(most_frequent("item_category").alias("product_category")))

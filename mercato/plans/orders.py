@@ -90,12 +90,12 @@ FROM keys LEFT JOIN ranked ON keys.{key} = ranked.{key} AND ranked.rn = 1
 
 
 ORDER_MAIN_CATEGORY_SQL = _mode_sql(
-    "order_id", "coalesce(t.product_category_name_english, p.product_category_name)",
-    "SELECT i.order_id, p.product_category_name, t.product_category_name_english FROM order_items i "
+    "order_id", "category",
+    "SELECT i.order_id, CASE WHEN p.product_id IS NOT NULL THEN "
+    "coalesce(t.product_category_name_english, p.product_category_name, 'unknown') END AS category FROM order_items i "
     "LEFT JOIN products p ON i.product_id = p.product_id "
     "LEFT JOIN category_translation t ON p.product_category_name = t.product_category_name",
-    "product_category").replace("coalesce(t.product_category_name_english, p.product_category_name)",
-                                "coalesce(product_category_name_english, product_category_name)")
+    "product_category")
 
 
 def order_main_seller_state(spark: SparkSession, source_dir: str) -> DataFrame:

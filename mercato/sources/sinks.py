@@ -88,12 +88,13 @@ CONCURRENT_WRITES = 4
 def run_concurrently(spark: SparkSession, jobs: dict, workers: int = CONCURRENT_WRITES) -> dict:
     """Run independent write jobs side by side; the results keep the keys and order of ``jobs``.
 
-    Each job runs with the calling thread's job properties and session tags.
+    Each job runs with its own copy of the calling thread's job properties and
+    with its session tags: Spark changes the properties while a query runs, so
+    threads that shared one copy would clear each other's entries.
     The first failure is raised once all submitted jobs have ended.
     """
-    carry = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(1, min(workers, len(jobs)))) as pool:
-        futures = {name: pool.submit(carry(job)) for name, job in jobs.items()}
+        futures = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
     return {name: future.result() for name, future in futures.items()}
 
 

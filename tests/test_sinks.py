@@ -20,3 +20,15 @@ def test_concurrent_writes_raise_a_failure(spark):
 
     with pytest.raises(ValueError):
         run_concurrently(spark, {"ok": lambda: 1, "broken": broken})
+
+
+def test_concurrent_jobs_have_their_own_properties(spark):
+    context = spark.sparkContext
+
+    def named(name):
+        context.setLocalProperty("test.name", name)
+        spark.range(100).count()
+        return context.getLocalProperty("test.name")
+
+    names = [str(i) for i in range(24)]
+    assert run_concurrently(spark, {name: (lambda name=name: named(name)) for name in names}) == {n: n for n in names}

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from mercato.operators.order_aggregates import order_main_category
 from mercato.plans import ingest, mart, orders, reports
 from mercato.sources.schemas import SCHEMAS, TABLE_NAMES
 
@@ -55,6 +56,17 @@ def test_master_row(spark, folder):
     assert [bare[c] for c in ("total_price", "review_score", "delivery_days", "late_delivery", "delivered_flag")] == [None, None, None, 0, 0]
 
 
+def test_unnamed_category_can_win(spark):
+    items = spark.createDataFrame(
+        [("o1", "plain"), ("o1", "plain"), ("o1", "toy"), ("o2", "gone"), ("o2", "gone"), ("o2", "toy"), ("o3", "gone"),
+         ("o4", "plain"), ("o4", "zebra")], "order_id string, product_id string")
+    products = spark.createDataFrame([("plain", None), ("toy", "brinquedos"), ("zebra", "zebra")],
+                                     "product_id string, product_category_name string")
+    names = spark.createDataFrame([("brinquedos", "toys")], SCHEMAS["category_translation"])
+    found = {row[0]: row[1] for row in order_main_category(items, products, names).collect()}
+    assert found == {"o1": "unknown", "o2": "toys", "o3": "unknown", "o4": "unknown"}
+
+
 def test_order_facts(spark, folder):
     first, second = mart.mart_fact_orders(spark, folder).orderBy("order_id").collect()
     assert first["order_purchase_date"] == "2022-01-31" and second["order_purchase_date"] == "2022-02-06"
