@@ -19,6 +19,7 @@ from mercato.llm.packing import encode_pieces, pack_sequences
 from mercato.llm.personal_data import KINDS, find_personal_data, train_tagger
 from mercato.llm.quality import grades, train_grades
 from mercato.llm.repeats import remove_repeats
+from mercato.llm.sharding import shard_documents
 from mercato.llm.storage import Workspace, read_table
 from mercato.llm.token_counts import count_tokens
 from mercato.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
@@ -111,3 +112,12 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.withColumn("sure", F.filter("spans", lambda span: ~span["learnt"])).select(
         "doc_id", *[count(kind) for kind in KINDS],
         F.sha2(listed(F.col("sure")).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def balanced_shards(spark: SparkSession, source_dir: str, shards: int = 16) -> DataFrame:
+    """Per document its shard, of nearly equal bytes, its place there, and a checksum of its text."""
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    docs = read_table(spark, source_dir, "documents").withColumn("text_crc32", checksum)
+    return shard_documents(docs, shards, "text_crc32").select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
