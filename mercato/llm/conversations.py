@@ -179,6 +179,11 @@ class _Conversation:
         return done
 
 
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
 def _repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Edit conversations whose turns follow each other in order."""
     current, schema = None, None
@@ -190,10 +195,9 @@ def _repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 done += current.finish() if current else []
                 current = _Conversation(conv_id)
             done += current.add(*row)
-        if done:
-            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*done), schema)], schema=schema)
+        yield _batch(done, schema)
     if current:
-        yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*current.finish()), schema)], schema=schema)
+        yield _batch(current.finish(), schema)
 
 
 class _Report:
@@ -234,10 +238,9 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 done += [current.row()] if current else []
                 current = _Report(conv_id)
             current.add(*row)
-        if done:
-            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*done), schema)], schema=schema)
+        yield _batch(done, schema)
     if current:
-        yield pa.record_batch([pa.array([v], f.type) for v, f in zip(current.row(), schema)], schema=schema)
+        yield _batch([current.row()], schema)
 
 
 def repair_conversations(rows: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",

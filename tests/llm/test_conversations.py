@@ -1,6 +1,8 @@
 """Repair of short made-up conversations, and of a long one that is aligned in parts."""
 
-from mercato.llm.conversations import repair_conversations, report_repairs
+import pytest
+
+from mercato.llm.conversations import PART, repair_conversations, report_repairs
 
 SCHEMA = "conv_id long, turn long, role string, text string, code string"
 
@@ -29,6 +31,12 @@ def test_long_conversation(spark):
     assert [role for role, _ in fixed] == ["user", "assistant"] * 1001 and fixed[1000] == ("user", "Found it.")
 
 
+@pytest.mark.parametrize("turns", [PART, 3 * PART, PART + 2])
+def test_nothing_left_at_the_end(spark, turns):
+    report, _ = repaired(spark, [(("user", "assistant")[i % 2], f"Line {i}.") for i in range(turns)])
+    assert (report["audit"], report["cost"]) == ("K" * turns, 0)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, None, None), (2, 5, "user", "", None), (2, 1, "assistant", "So.", None), (2, 1, "user", "Ok?", None)]
     report = {r["conv_id"]: r for r in report_repairs(repair_conversations(spark.createDataFrame(rows, SCHEMA))).collect()}
