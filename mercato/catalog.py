@@ -1,221 +1,39 @@
 """Catalog of the named jobs: name -> callable of (spark, source_dir).
 
-Used by the command line (``python -m mercato``) and by the tests.  Jobs
-whose result is fully defined by SQL over the raw tables also list that SQL,
-so the result can be checked against an independent engine.
+Used by the command line (``python -m mercato``) and by the tests.  A job is a
+public function of a jobs module whose first parameters are ``spark`` and
+``source_dir``, the only ones it needs.  A job whose result is fully defined by
+SQL over the raw tables has that SQL beside it, in the constant ``<NAME>_SQL``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from inspect import Parameter, getmembers, isfunction, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.plans import business as b
-from mercato.plans import model as ml
-from mercato.plans import operations as op
-from mercato.plans import reports as rp
-from mercato.streaming import daily_totals as sd
-from mercato.streaming import risk_queue as sr
-from mercato.plans import ingest as ig
-from mercato.plans import mart as mt
-from mercato.plans import quality as dq
-from mercato.plans import orders as od
-from mercato.plans import segments as sg
+from mercato.plans import business, ingest, mart, model, monitoring, operations, orders, quality, reports, segments
+from mercato.streaming import daily_totals, order_facts, risk_queue
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-JOBS: dict[str, Job] = {
-    "state_late_rate": b.state_late_rate,
-    "monthly_item_revenue": b.monthly_item_revenue,
-    "review_late_impact": b.review_late_impact,
-    "top_categories_min_orders": b.top_categories_min_orders,
-    "seller_state_concentration": b.seller_state_concentration,
-    "state_risk_summary": b.state_risk_summary,
-    "gross_revenue_measures": b.gross_revenue_measures,
-    "orders_and_payment_revenue": b.orders_and_payment_revenue,
-    "monthly_payment_revenue": b.monthly_payment_revenue,
-    "running_monthly_revenue": b.running_monthly_revenue,
-    "weekend_payment_revenue": b.weekend_payment_revenue,
-    "avg_payment_per_order": b.avg_payment_per_order,
-    "top_customers_by_spend": b.top_customers_by_spend,
-    "person_lifetime_value": b.person_lifetime_value,
-    "person_rfm": b.person_rfm,
-    "orders_per_person": b.orders_per_person,
-    "repeat_customer_rate": b.repeat_customer_rate,
-    "top_customer_cities": b.top_customer_cities,
-    "payment_revenue_by_state": b.payment_revenue_by_state,
-    "avg_delivery_time": b.avg_delivery_time,
-    "late_orders_count": b.late_orders_count,
-    "cancellation_rate": b.cancellation_rate,
-    "orders_by_hour": b.orders_by_hour,
-    "delivery_time_by_rating": b.delivery_time_by_rating,
-    "seller_delivery_speed": b.seller_delivery_speed,
-    "avg_review_rating": b.avg_review_rating,
-    "low_rated_products": b.low_rated_products,
-    "top_categories_by_gross_revenue": b.top_categories_by_gross_revenue,
-    "top_sellers_by_price": b.top_sellers_by_price,
-    "top_freight_orders": b.top_freight_orders,
-    "top_product_per_category": b.top_product_per_category,
-    "monthly_revenue_filled": sg.monthly_revenue_filled,
-    "late_by_customer_state": sg.late_by_customer_state,
-    "late_by_review_score": sg.late_by_review_score,
-    "review_score_distribution": sg.review_score_distribution,
-    "late_by_category": sg.late_by_category,
-    "late_by_weekday": sg.late_by_weekday,
-    "late_by_purchase_hour": sg.late_by_purchase_hour,
-    "late_by_freight_band": sg.late_by_freight_band,
-    "late_by_installments": sg.late_by_installments,
-    "order_value_histogram": sg.order_value_histogram,
-    "order_status_distribution": sg.order_status_distribution,
-    "numeric_correlation": sg.numeric_correlation,
-    "payment_behavior": sg.payment_behavior,
-    "seller_performance": sg.seller_performance,
-    "state_pair_matrix": sg.state_pair_matrix,
-    "order_item_totals": od.order_item_totals,
-    "order_payment_totals": od.order_payment_totals,
-    "order_payment_type_counts": od.order_payment_type_counts,
-    "order_review_summary": od.order_review_summary,
-    "order_main_category": od.order_main_category,
-    "order_main_seller_state": od.order_main_seller_state,
-    "product_categories_resolved": od.product_categories_resolved,
-    "order_timing_features": od.order_timing_features,
-    "order_state_and_ratios": od.order_state_and_ratios,
-    "geolocation_by_prefix": od.geolocation_by_prefix,
-    "kpi_snapshot": od.kpi_snapshot,
-    "measures_overall": od.measures_overall,
-    "measures_by_state": od.measures_by_state,
-    "master_orders": od.master_orders,
-    "mart_dim_date": mt.mart_dim_date,
-    "mart_dim_customers": mt.mart_dim_customers,
-    "mart_dim_sellers": mt.mart_dim_sellers,
-    "mart_dim_products": mt.mart_dim_products,
-    "mart_fact_orders": mt.mart_fact_orders,
-    "mart_fact_order_items": mt.mart_fact_order_items,
-    "mart_fact_payments": mt.mart_fact_payments,
-    "mart_fact_reviews": mt.mart_fact_reviews,
-    "star_schema_export": mt.star_schema_export,
-    "dq_primary_keys": dq.dq_primary_keys,
-    "dq_foreign_keys": dq.dq_foreign_keys,
-    "dq_missing": dq.dq_missing,
-    "dq_duplicates": dq.dq_duplicates,
-    "dq_date_sequence": dq.dq_date_sequence,
-    "dq_outliers": dq.dq_outliers,
-    "dq_review_text_profile": dq.dq_review_text_profile,
-    "ingest_raw_tables": ig.ingest_raw_tables,
-    "clean_tables": ig.clean_tables,
-    "late_risk_model_train": ml.late_risk_model_train,
-    "score_delivered_orders": ml.score_delivered_orders,
-    "model_features": ml.model_features,
-    "model_split": ml.model_split,
-    "feature_medians": ml.feature_medians,
-    "feature_scaling_stats": ml.feature_scaling_stats,
-    "feature_category_modes": ml.feature_category_modes,
-    "feature_onehot_index": ml.feature_onehot_index,
-    "threshold_sweep": ml.threshold_sweep,
-    "best_threshold": ml.best_threshold,
-    "model_auc": ml.model_auc,
-    "roc_curve": ml.roc_curve,
-    "pr_curve": ml.pr_curve,
-    "feature_importance": ml.feature_importance,
-    "model_metrics": ml.model_metrics,
-    "risk_band_counts": ml.risk_band_counts,
-    "model_calibration": ml.model_calibration,
-    "late_confusion_matrix": ml.late_confusion_matrix,
-    "sla_risk_queue": ml.sla_risk_queue,
-    "mart_fact_risk_scores": ml.mart_fact_risk_scores,
-    "customer_and_risk_measures": op.customer_and_risk_measures,
-    "review_recovery_list": op.review_recovery_list,
-    "early_warning_signals": op.early_warning_signals,
-    "fulfilment_map": op.fulfilment_map,
-    "open_order_risk_queue": op.open_order_risk_queue,
-    "kpi_summary": rp.kpi_summary,
-    "report_workbook_export": rp.report_workbook_export,
-    "stream_daily_order_totals": sd.stream_daily_order_totals,
-    "stream_risk_queue": sr.stream_risk_queue,
-}
+MODULES = (business, segments, orders, mart, quality, ingest, model, monitoring, operations, reports, daily_totals, order_facts, risk_queue)
 
-REFERENCE_SQL: dict[str, str] = {
-    "state_late_rate": b.STATE_LATE_RATE_SQL,
-    "monthly_item_revenue": b.MONTHLY_ITEM_REVENUE_SQL,
-    "review_late_impact": b.REVIEW_LATE_IMPACT_SQL,
-    "top_categories_min_orders": b.TOP_CATEGORIES_MIN_ORDERS_SQL,
-    "seller_state_concentration": b.SELLER_STATE_CONCENTRATION_SQL,
-    "state_risk_summary": b.STATE_RISK_SUMMARY_SQL,
-    "gross_revenue_measures": b.GROSS_REVENUE_MEASURES_SQL,
-    "orders_and_payment_revenue": b.ORDERS_AND_PAYMENT_REVENUE_SQL,
-    "monthly_payment_revenue": b.MONTHLY_PAYMENT_REVENUE_SQL,
-    "running_monthly_revenue": b.RUNNING_MONTHLY_REVENUE_SQL,
-    "weekend_payment_revenue": b.WEEKEND_PAYMENT_REVENUE_SQL,
-    "avg_payment_per_order": b.AVG_PAYMENT_PER_ORDER_SQL,
-    "top_customers_by_spend": b.TOP_CUSTOMERS_BY_SPEND_SQL,
-    "person_lifetime_value": b.PERSON_LIFETIME_VALUE_SQL,
-    "person_rfm": b.PERSON_RFM_SQL,
-    "orders_per_person": b.ORDERS_PER_PERSON_SQL,
-    "top_customer_cities": b.TOP_CUSTOMER_CITIES_SQL,
-    "payment_revenue_by_state": b.PAYMENT_REVENUE_BY_STATE_SQL,
-    "avg_delivery_time": b.AVG_DELIVERY_TIME_SQL,
-    "late_orders_count": b.LATE_ORDERS_COUNT_SQL,
-    "cancellation_rate": b.CANCELLATION_RATE_SQL,
-    "orders_by_hour": b.ORDERS_BY_HOUR_SQL,
-    "delivery_time_by_rating": b.DELIVERY_TIME_BY_RATING_SQL,
-    "seller_delivery_speed": b.SELLER_DELIVERY_SPEED_SQL,
-    "avg_review_rating": b.AVG_REVIEW_RATING_SQL,
-    "low_rated_products": b.LOW_RATED_PRODUCTS_SQL,
-    "top_categories_by_gross_revenue": b.TOP_CATEGORIES_BY_GROSS_REVENUE_SQL,
-    "top_sellers_by_price": b.TOP_SELLERS_BY_PRICE_SQL,
-    "top_freight_orders": b.TOP_FREIGHT_ORDERS_SQL,
-    "monthly_revenue_filled": sg.MONTHLY_REVENUE_FILLED_SQL,
-    "late_by_customer_state": sg.LATE_BY_CUSTOMER_STATE_SQL,
-    "late_by_review_score": sg.LATE_BY_REVIEW_SCORE_SQL,
-    "review_score_distribution": sg.REVIEW_SCORE_DISTRIBUTION_SQL,
-    "late_by_category": sg.LATE_BY_CATEGORY_SQL,
-    "late_by_weekday": sg.LATE_BY_WEEKDAY_SQL,
-    "late_by_purchase_hour": sg.LATE_BY_PURCHASE_HOUR_SQL,
-    "late_by_freight_band": sg.LATE_BY_FREIGHT_BAND_SQL,
-    "late_by_installments": sg.LATE_BY_INSTALLMENTS_SQL,
-    "order_value_histogram": sg.ORDER_VALUE_HISTOGRAM_SQL,
-    "order_status_distribution": sg.ORDER_STATUS_DISTRIBUTION_SQL,
-    "numeric_correlation": sg.NUMERIC_CORRELATION_SQL,
-    "payment_behavior": sg.PAYMENT_BEHAVIOR_SQL,
-    "seller_performance": sg.SELLER_PERFORMANCE_SQL,
-    "state_pair_matrix": sg.STATE_PAIR_MATRIX_SQL,
-    "order_item_totals": od.ORDER_ITEM_TOTALS_SQL,
-    "order_payment_totals": od.ORDER_PAYMENT_TOTALS_SQL,
-    "order_payment_type_counts": od.ORDER_PAYMENT_TYPE_COUNTS_SQL,
-    "order_review_summary": od.ORDER_REVIEW_SUMMARY_SQL,
-    "order_main_category": od.ORDER_MAIN_CATEGORY_SQL,
-    "order_main_seller_state": od.ORDER_MAIN_SELLER_STATE_SQL,
-    "product_categories_resolved": od.PRODUCT_CATEGORIES_RESOLVED_SQL,
-    "order_timing_features": od.ORDER_TIMING_FEATURES_SQL,
-    "order_state_and_ratios": od.ORDER_STATE_AND_RATIOS_SQL,
-    "geolocation_by_prefix": od.GEOLOCATION_BY_PREFIX_SQL,
-    "kpi_snapshot": od.KPI_SNAPSHOT_SQL,
-    "measures_overall": od.MEASURES_OVERALL_SQL,
-    "measures_by_state": od.MEASURES_BY_STATE_SQL,
-    "mart_dim_date": mt.MART_DIM_DATE_SQL,
-    "mart_dim_customers": mt.MART_DIM_CUSTOMERS_SQL,
-    "mart_dim_sellers": mt.MART_DIM_SELLERS_SQL,
-    "mart_dim_products": mt.MART_DIM_PRODUCTS_SQL,
-    "mart_fact_order_items": mt.MART_FACT_ORDER_ITEMS_SQL,
-    "mart_fact_payments": mt.MART_FACT_PAYMENTS_SQL,
-    "mart_fact_reviews": mt.MART_FACT_REVIEWS_SQL,
-    "star_schema_export": mt.STAR_SCHEMA_EXPORT_SQL,
-    "dq_primary_keys": dq.DQ_PRIMARY_KEYS_SQL,
-    "dq_foreign_keys": dq.DQ_FOREIGN_KEYS_SQL,
-    "dq_missing": dq.DQ_MISSING_SQL,
-    "dq_duplicates": dq.DQ_DUPLICATES_SQL,
-    "dq_date_sequence": dq.DQ_DATE_SEQUENCE_SQL,
-    "dq_outliers": dq.DQ_OUTLIERS_SQL,
-    "dq_review_text_profile": dq.DQ_REVIEW_TEXT_PROFILE_SQL,
-    "ingest_raw_tables": ig.INGEST_RAW_TABLES_SQL,
-    "model_split": ml.MODEL_SPLIT_SQL,
-    "review_recovery_list": op.REVIEW_RECOVERY_LIST_SQL,
-    "early_warning_signals": op.EARLY_WARNING_SIGNALS_SQL,
-    "fulfilment_map": op.FULFILMENT_MAP_SQL,
-    "report_workbook_export": rp.REPORT_WORKBOOK_EXPORT_SQL,
-    "stream_daily_order_totals": sd.STREAM_DAILY_ORDER_TOTALS_SQL,
-}
+
+def _is_job(function: object) -> bool:
+    if not isfunction(function) or function.__name__.startswith("_"):
+        return False
+    parameters = list(signature(function).parameters.values())
+    needed = [p.name for p in parameters if p.default is Parameter.empty]
+    return needed == ["spark", "source_dir"] and signature(function).return_annotation == "DataFrame"
+
+
+JOBS: dict[str, Job] = {name: job for module in MODULES for name, job in getmembers(module, _is_job)
+                        if job.__module__ == module.__name__}
+
+REFERENCE_SQL: dict[str, str] = {name: getattr(module, f"{name.upper()}_SQL") for module in MODULES for name in JOBS
+                                 if hasattr(module, f"{name.upper()}_SQL")}
 
 # Reference SQL that reads the Parquet files directly (to see the source row
 # order) and needs the DuckDB variable ``source_dir`` set to the input folder.

@@ -24,6 +24,8 @@ NUMERIC_FEATURES = (
 CATEGORICAL_FEATURES = ("customer_state", "seller_state", "product_category")
 FEATURES = NUMERIC_FEATURES + CATEGORICAL_FEATURES
 LABEL = "label"
+# The tables that labels and features come from.
+FEATURE_TABLES = ("order_headers", "customers", "order_items", "order_payments", "products", "sellers", "category_translation")
 
 
 def feature_table(t) -> DataFrame:

@@ -33,3 +33,11 @@ def stratified_split(df: DataFrame, label: str = "label", seed: int = SEED,
     n = F.when(F.col("label") == 1, n1).otherwise(n0)
     quota = F.floor(n * test_percent / 100)
     return ranked.select("order_id", "label", (pos <= quota).cast("int").alias("is_test"))
+
+
+def time_split(df: DataFrame, time: str, past_percent: int = 80) -> DataFrame:
+    """``df`` with ``is_past``: 1 for its first ``past_percent`` % of rows (rounded down) by ``time``, then ``order_id``."""
+    ranked = running_totals(df.withColumn("_one", F.lit(1).cast("long")), [F.asc(time), F.asc("order_id")], ["_one"])
+    rows = ranked.select(F.count(F.lit(1))).scalar()
+    return (ranked.withColumn("is_past", (F.col("_one_cum") <= F.floor(rows * past_percent / 100)).cast("int"))
+            .drop("_one", "_one_cum"))

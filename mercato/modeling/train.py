@@ -16,7 +16,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel, RandomForestClassificationModel,
+                                       RandomForestClassifier)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ RF_PARAMS = dict(numTrees=250, maxDepth=12, minInstancesPerNode=3, featureSubset
                  maxMemoryInMB=1024)
 LOGIT_MAX_ITER = 1000
 CURRENT_RUN = "_CURRENT"
+FOREST = "RandomForest"
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +64,7 @@ def run_root(spark: SparkSession, source_dir: str) -> str:
     return output_dir(spark, source_dir, "late_risk")
 
 
-def _score(model: PipelineModel, df: DataFrame) -> DataFrame:
+def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     """The model's probability of the positive class as ``score``."""
     out = model.transform(df)
     # A model fitted on on-time orders only knows no second class.
@@ -77,6 +79,38 @@ def balanced_weights(train: DataFrame) -> DataFrame:
             .withColumn("class_weight", (n / (2.0 * F.col("_nc"))).cast("double")).drop("_nc"))
 
 
+def fit_forest(matrix: DataFrame) -> RandomForestClassificationModel:
+    """The forest on stored rows of features, label and ``class_weight``."""
+    return RandomForestClassifier(labelCol=LABEL, featuresCol=pp.FEATURES_VECTOR, weightCol="class_weight",
+                                  **RF_PARAMS).fit(matrix)
+
+
+def fit_logit(matrix: DataFrame, rows: int) -> LogisticRegressionModel:
+    """The class-balanced logistic regression on ``rows`` stored rows.
+
+    A penalty of C = 1 on a weighted sum of losses equals ``regParam`` = 1 / sum(weights)
+    on their weighted mean, and balanced weights sum to the number of rows.
+    """
+    return LogisticRegression(labelCol=LABEL, featuresCol=pp.FEATURES_VECTOR, weightCol="class_weight",
+                              maxIter=LOGIT_MAX_ITER, regParam=1.0 / max(rows, 1),
+                              elasticNetParam=0.0, standardization=False).fit(matrix)
+
+
+def training_matrix(prep_model: PipelineModel, train: DataFrame, path: str) -> DataFrame:
+    """Store what the learners read: the assembled vector, the label and the class weight."""
+    weighted = balanced_weights(prep_model.transform(train))
+    write_table(weighted.select("order_id", LABEL, "class_weight", pp.FEATURES_VECTOR), path)
+    return train.sparkSession.read.parquet(path)
+
+
+def fit_again(name: str, train: DataFrame, path: str) -> PipelineModel:
+    """A model of the kind ``name`` on other training rows, its preprocessing included; ``path`` holds its matrix."""
+    prep_model = pp.fit_prep_model(train, pp.fit_prep(train))
+    matrix = training_matrix(prep_model, train, path)
+    classifier = fit_forest(matrix) if name == FOREST else fit_logit(matrix, matrix.count())
+    return PipelineModel(stages=prep_model.stages + [classifier])
+
+
 def train_late_risk(spark: SparkSession, source_dir: str) -> Run:
     """Fit both classifiers, pick the better by exact test AUC, tune the threshold, store all.
 
@@ -107,27 +141,19 @@ def train_late_risk(spark: SparkSession, source_dir: str) -> Run:
         for part, df in pp.prep_tables(spark, prep).items():
             write_table(df, f"{root}/prep/{part}")
 
-    weighted = balanced_weights(prep_model.transform(train))
     with _step("training matrix"):
-        write_table(weighted.select("order_id", LABEL, "class_weight", pp.FEATURES_VECTOR), f"{root}/train_matrix")
-    matrix = spark.read.parquet(f"{root}/train_matrix").cache()
-    n_train = matrix.count()
-
+        matrix = training_matrix(prep_model, train, f"{root}/train_matrix").cache()
+        n_train = matrix.count()
     with _step("random forest"):
-        rf = RandomForestClassifier(labelCol=LABEL, featuresCol=pp.FEATURES_VECTOR, weightCol="class_weight",
-                                    **RF_PARAMS).fit(matrix)
-    # sklearn's C = 1 on a weighted sum of losses equals Spark's regParam = 1 / sum(weights)
-    # on their weighted mean; balanced weights sum to the number of training rows.
+        rf = fit_forest(matrix)
     with _step("logistic regression"):
-        logit = LogisticRegression(labelCol=LABEL, featuresCol=pp.FEATURES_VECTOR, weightCol="class_weight",
-                                   maxIter=LOGIT_MAX_ITER, regParam=1.0 / max(n_train, 1),
-                                   elasticNetParam=0.0, standardization=False).fit(matrix)
+        logit = fit_logit(matrix, n_train)
     matrix.unpersist()
 
     rf_model = PipelineModel(stages=prep_model.stages + [rf])
     logit_model = PipelineModel(stages=prep_model.stages + [logit])
-    test_scores = (_score(rf_model, test).select("order_id", LABEL, F.col("score").alias("rf_score"))
-                   .join(_score(logit_model, test).select("order_id", F.col("score").alias("logit_score")),
+    test_scores = (predict(rf_model, test).select("order_id", LABEL, F.col("score").alias("rf_score"))
+                   .join(predict(logit_model, test).select("order_id", F.col("score").alias("logit_score")),
                          "order_id"))
     with _step("test scores"):
         write_table(test_scores, f"{root}/test_scores")
@@ -137,7 +163,7 @@ def train_late_risk(spark: SparkSession, source_dir: str) -> Run:
         rf_auc = exact_auc(test_scores, "rf_score", LABEL).first()["auc"]
         logit_auc = exact_auc(test_scores, "logit_score", LABEL).first()["auc"]
     use_rf = (rf_auc if rf_auc is not None else -1.0) >= (logit_auc if logit_auc is not None else -1.0)
-    selected, name = (rf_model, "RandomForest") if use_rf else (logit_model, "LogisticRegression")
+    selected, name = (rf_model, FOREST) if use_rf else (logit_model, "LogisticRegression")
     score_col = "rf_score" if use_rf else "logit_score"
     with _step("save model"):
         selected.write().overwrite().save(f"{root}/model")
@@ -197,7 +223,7 @@ def load_model(run: Run) -> PipelineModel:
 
 def score_frame(model: PipelineModel, features: DataFrame, threshold: float, *more: Column) -> DataFrame:
     """Score feature rows with a stored model and flag those at or above ``threshold``; keep the columns ``more``."""
-    return _score(model, features).select(
+    return predict(model, features).select(
         "order_id", *more, F.col("score").alias("late_risk_score"),
         (F.col("score") >= F.lit(threshold)).cast("int").alias("late_risk_flag"))
 

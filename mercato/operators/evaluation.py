@@ -42,6 +42,25 @@ def exact_auc(scored: DataFrame, score: str = "score", label: str = "label") ->
                       .alias("auc"))
 
 
+def grouped_auc(scored: DataFrame, group: str, score: str = "score", label: str = "label") -> DataFrame:
+    """``auc`` as in ``exact_auc`` for every value of ``group``, all in one pass.
+
+    Distinct (group, score) pairs are counted and numbered in that order.  The
+    negatives before a group are taken off once, in the sum over its positives.
+    """
+    y = F.col(label).cast("long")
+    counts = (scored.filter(F.col(score).isNotNull()).groupBy(group, F.col(score).alias("score"))
+              .agg(F.sum(y).alias("pos"), F.sum(1 - y).alias("neg")))
+    ranked = running_totals(counts, [F.asc(group), F.asc("score")], ["neg"])
+    whole = "decimal(38,0)"
+    # Counted in halves, so that ties stay whole numbers.
+    beaten = F.col("pos").cast(whole) * (2 * F.col("neg_cum") - F.col("neg"))
+    per_group = ranked.groupBy(group).agg(F.sum(beaten).alias("beaten"), F.min(F.col("neg_cum") - F.col("neg")).alias("before"),
+                                          F.sum("pos").alias("p"), F.sum("neg").alias("n"))
+    wins = F.col("beaten").cast("double") - 2.0 * F.col("before") * F.col("p")
+    return per_group.select(group, F.try_divide(wins, 2.0 * F.col("p") * F.col("n")).alias("auc"))
+
+
 def roc_curve(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """ROC points: (0,0) first, then one point per distinct score, descending."""
     counts = score_counts(scored, score, label)

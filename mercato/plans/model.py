@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.modeling.features import CATEGORICAL_FEATURES, LABEL, delivered_labels, feature_table
+from mercato.modeling.scores import current_scores
 from mercato.modeling.split import stratified_split
-from mercato.modeling.train import METRICS_SCHEMA, load_model, load_run, metrics_frame, score_frame, train_late_risk
+from mercato.modeling.train import METRICS_SCHEMA, load_run, metrics_frame, train_late_risk
 from mercato.operators import evaluation as ev
 from mercato.operators.prefix import dense_positions
 from mercato.sources.sinks import output_dir, write_and_read, write_json_document
@@ -101,20 +102,9 @@ def feature_onehot_index(spark: SparkSession, source_dir: str) -> DataFrame:
     return onehot_index(train, modes)
 
 
-def _scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The delivered orders of the current tables under the stored model; those it was tested on have ``is_test`` 1."""
-    run = load_run(spark, source_dir)
-    held_out = (spark.read.parquet(run.path("split")).filter(F.col("is_test") == 1)
-                .select("order_id", "is_test").distinct())
-    scored = score_frame(load_model(run), feature_table(read_tables(spark, source_dir)),
-                         float(run.metrics["optimal_threshold"]), F.col(LABEL).cast("int").alias("late_delivery"))
-    return scored.join(held_out, "order_id", "left").select(
-        "order_id", "late_delivery", "late_risk_score", "late_risk_flag", F.coalesce("is_test", F.lit(0)).alias("is_test"))
-
-
 def score_delivered_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every delivered order scored by the selected model, flagged at the tuned threshold; the table is stored."""
-    return write_and_read(_scores(spark, source_dir), output_dir(spark, source_dir, "scored_orders"))
+    return current_scores(spark, source_dir)
 
 
 def threshold_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -166,7 +156,7 @@ def feature_importance(spark: SparkSession, source_dir: str, top: int = 20) -> D
 
 def risk_band_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scored delivered orders per band of predicted late risk, all five bands."""
-    return ev.risk_band_counts(_scores(spark, source_dir))
+    return ev.risk_band_counts(current_scores(spark, source_dir))
 
 
 def model_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -176,18 +166,18 @@ def model_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
     behind the bands and the threshold can be trusted on orders the model
     has not seen.
     """
-    return ev.calibration_table(_scores(spark, source_dir).filter(F.col("is_test") == 1))
+    return ev.calibration_table(current_scores(spark, source_dir).filter(F.col("is_test") == 1))
 
 
 def late_confusion_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Actual versus predicted lateness at the tuned threshold, over all scored orders."""
-    return ev.confusion_matrix(_scores(spark, source_dir))
+    return ev.confusion_matrix(current_scores(spark, source_dir))
 
 
 def sla_risk_queue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagged delivered orders ranked by risk for follow-up; the queue is stored."""
     t = read_tables(spark, source_dir)
-    flagged = (_scores(spark, source_dir).filter(F.col("late_risk_flag") == 1)
+    flagged = (current_scores(spark, source_dir).filter(F.col("late_risk_flag") == 1)
                .select("order_id", "late_risk_score")
                .join(t.order_headers.select("order_id", "order_purchase_timestamp",
                                             "order_estimated_delivery_date"), "order_id"))
@@ -211,4 +201,4 @@ def risk_score_facts(scores: DataFrame) -> DataFrame:
 
 def mart_fact_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Risk score fact: probability, integer score and Low/Medium/High band per scored order."""
-    return risk_score_facts(_scores(spark, source_dir))
+    return risk_score_facts(current_scores(spark, source_dir))

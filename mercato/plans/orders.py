@@ -11,7 +11,7 @@ from mercato.operators import master as mo
 from mercato.operators import order_aggregates as oa
 from mercato.plans.business import DAYS_SQL, LATE_SQL
 from mercato.sources.sinks import output_dir, write_and_read, write_json_document
-from mercato.sources.tables import read_tables
+from mercato.sources.tables import MarketTables, read_tables
 
 # ------------------------------------------------------- per-order aggregates
 
@@ -198,9 +198,8 @@ GROUP BY g.geolocation_zip_code_prefix
 
 # --------------------------------------------------------------- master table
 
-def build_master(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_master(t: MarketTables) -> DataFrame:
     """The master table as a lazy plan (not stored)."""
-    t = read_tables(spark, source_dir)
     return mo.master_orders(t.order_headers, t.customers, t.order_items, t.order_payments,
                             t.order_reviews, t.products, t.sellers, t.category_translation)
 
@@ -213,7 +212,7 @@ def master_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     and a busy month is split over several tasks instead of one.  Returns a
     scan of the stored table.
     """
-    master = build_master(spark, source_dir)
+    master = build_master(read_tables(spark, source_dir))
     path = output_dir(spark, source_dir, "master_orders")
     return write_and_read(master.hint("rebalance", "purchase_ym"), path, partition_by=["purchase_ym"])
 

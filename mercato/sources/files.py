@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -42,3 +43,10 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short text that changes when a file below one of the paths does (name, size or time of change)."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)  # contents are not read
+    state = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return str(listed.select(state).first()[0])

@@ -11,6 +11,7 @@ import pytest
 from mercato.operators.order_aggregates import order_main_category
 from mercato.plans import ingest, mart, orders, reports
 from mercato.sources.schemas import SCHEMAS, TABLE_NAMES
+from mercato.sources.tables import read_tables
 
 ROWS = {
     "customers": [("c1", "u1", 1000, "São  Paulo ", "SP"), ("c2", "u1", 2000, "sao paulo", "RJ"),
@@ -39,7 +40,7 @@ def folder(spark):
 
 
 def test_master_row(spark, folder):
-    tables = {row["order_id"]: row.asDict() for row in orders.build_master(spark, folder).where("customer_id = 'c1' or order_id = 'o2'").collect()}
+    tables = {row["order_id"]: row.asDict() for row in orders.build_master(read_tables(spark, folder)).where("customer_id = 'c1' or order_id = 'o2'").collect()}
     assert len(tables) == 2
     want = {
         "order_status": "delivered", "customer_unique_id": "u1", "customer_state": "SP", "item_count": 3,
@@ -78,7 +79,7 @@ def test_order_facts(spark, folder):
 def test_workbook_sample_equals_the_master(spark, sf0001):
     from mercato.sources.tables import read_tables
     sample = reports.first_orders(read_tables(spark, sf0001), 50).collect()
-    assert sample == orders.build_master(spark, sf0001).orderBy("order_id").limit(50).collect()
+    assert sample == orders.build_master(read_tables(spark, sf0001)).orderBy("order_id").limit(50).collect()
 
 
 def test_kpi_summary(spark, folder, monkeypatch):
