@@ -8,9 +8,12 @@ review tables grouped by ``order_id`` before the join, so no join fans out.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import product as pairs
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import SUM_MONEY, days_between, late_flag
@@ -348,33 +351,51 @@ def _order_measures(t) -> DataFrame:
             .select(*[F.col(m).cast("double").alias(m) for m in CORRELATION_MEASURES]))
 
 
+MOMENTS = ("n", "mean_x", "mean_y", "xx", "yy", "xy")
+
+
+def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and pair of columns: complete rows, their means, and sums of squares and products around them."""
+    for batch in batches:
+        values = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
+        known = ~np.isnan(values)
+        mean = np.where(known, values, 0).sum(0) / np.maximum(known.sum(0), 1)
+        around, k = np.where(known, values - mean, 0), known.astype(float)
+        n = k.T @ k
+        size = np.maximum(n, 1)
+        x = around.T @ k / size  # mean of the row's column where the other is known too
+        squares = (around ** 2).T @ k - n * x ** 2
+        products = around.T @ around - n * x * x.T
+        i, j = np.indices(n.shape)
+        yield pa.record_batch([pa.array(a.ravel()) for a in (
+            i, j, n, x + mean[:, None], x.T + mean[None, :], squares, squares.T, products)], ["i", "j", *MOMENTS])
+
+
 def numeric_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairwise Pearson correlation of eight order measures in long form (64 rows).
 
-    Each order row is unpivoted into one (pair, x, y) row per unordered pair
-    of measures, and one grouped aggregation computes every r: the buffers
-    are a few moments per pair, combined map-side.  r is null for fewer than
-    two complete pairs or a zero variance.  Each unordered pair is computed
-    once and emitted in both orders, so r is exactly symmetric.
+    Each batch of orders is reduced to a few moments per pair of measures, taken
+    around the batch's own means to keep their precision, and these are added up.
+    r is null for fewer than two complete pairs or a zero variance.
     """
-    t = read_tables(spark, source_dir)
     m = CORRELATION_MEASURES
-    unordered = [(m[i], m[j]) for i in range(len(m)) for j in range(i, len(m))]
-    long = _order_measures(t).select(F.inline(F.array(*[
-        F.struct(F.lit(x).alias("var_x"), F.lit(y).alias("var_y"), F.col(x).alias("x"), F.col(y).alias("y"))
-        for x, y in unordered])))
-    xs = F.when(F.col("y").isNotNull(), F.col("x"))
-    ys = F.when(F.col("x").isNotNull(), F.col("y"))
-    denom = F.nullif(F.stddev_samp(xs) * F.stddev_samp(ys), F.lit(0.0))
-    r = long.groupBy("var_x", "var_y").agg(F.try_divide(F.covar_samp("x", "y"), denom).alias("r"))
-    same = F.array(F.struct(F.col("var_x"), F.col("var_y"), F.col("r")))
-    both = F.array(F.struct(F.col("var_x"), F.col("var_y"), F.col("r")),
-                   F.struct(F.col("var_y").alias("var_x"), F.col("var_x").alias("var_y"), F.col("r")))
-    order = {name: i for i, name in enumerate(m)}
-    pos = F.element_at(F.create_map(*[x for k, v in order.items() for x in (F.lit(k), F.lit(v))]), F.col("var_x"))
-    pos_y = F.element_at(F.create_map(*[x for k, v in order.items() for x in (F.lit(k), F.lit(v))]), F.col("var_y"))
-    return (r.select(F.inline(F.when(F.col("var_x") == F.col("var_y"), same).otherwise(both)))
-            .orderBy(pos, pos_y))
+    schema = "i long, j long, " + ", ".join(f"{name} double" for name in MOMENTS)
+    parts = _order_measures(read_tables(spark, source_dir)).mapInArrow(_pair_moments, schema)
+
+    def whole(moment: str, a: str, b: str) -> Column:
+        """Sum around the means of all rows: what is around the batches' means, and what lies between these."""
+        n = F.col("n")
+        return F.sum(moment) + F.sum(n * F.col(a) * F.col(b)) - F.sum(n * F.col(a)) * F.sum(n * F.col(b)) / F.sum("n")
+
+    def spread(moment: str, mean: str) -> Column:
+        """Root of a sum of squares; null where it is no more than the rounding of a constant."""
+        total = whole(moment, mean, mean)
+        return F.when(total > 1e-13 * F.sum(F.col("n") * F.col(mean) ** 2), F.sqrt(total))
+
+    r = whole("xy", "mean_x", "mean_y") / (spread("xx", "mean_x") * spread("yy", "mean_y"))
+    names = F.array(*[F.lit(name) for name in m])
+    return (parts.where("n > 0").groupBy("i", "j").agg(r.alias("r")).orderBy("i", "j")
+            .select(F.get(names, "i").alias("var_x"), F.get(names, "j").alias("var_y"), "r"))
 
 
 def _correlation_sql() -> str:
