@@ -13,26 +13,23 @@ from mercato.llm.graph import connected_components
 from mercato.llm.storage import Workspace, id_and_text
 from mercato.llm.words import mix, shingle_sets
 
-# A signature coordinate is the joint minimum of ROWS hash functions.  Two sets
-# with similarity 0.85 share none of 16 coordinates with probability 7e-6.
-COORDINATES, ROWS = 16, 4
-# The first coordinates link most copies; later ones only compare what is still apart.
-PREFIX = 2
+# Two sets become a candidate when at least MATCHES of their COORDINATES MinHash values
+# agree.  With similarity 0.85 they miss that with probability 2e-6, with 0.80 with 4e-4.
+COORDINATES, MATCHES = 64, 40
+# Two documents with so many matches share one of their rarest values up to this number.
+PREFIX = COORDINATES - MATCHES + 1
 # Documents of a posting list that are compared in one place.
 LIST_PART = 1000
 _FACTORS = np.random.Generator(np.random.PCG64(7)).integers(
-    1, 1 << 63, COORDINATES * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of COORDINATES values per set; sets must not be empty."""
+    """One row of COORDINATES values per set, each the minimum of one hash function; sets must not be empty."""
     flat = np.concatenate(sets)
     starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
-    out = np.zeros((len(sets), COORDINATES), np.uint64)
-    for i, factor in enumerate(_FACTORS):
-        out[:, i // ROWS] = out[:, i // ROWS] * _SPREAD + np.minimum.reduceat(flat * factor, starts)
-    return mix(out)
+    return np.column_stack([np.minimum.reduceat(flat * factor, starts) for factor in _FACTORS])
 
 
 def _sign(shingle: int):
@@ -60,40 +57,36 @@ def _sign(shingle: int):
 def _full_sets(shingle: int):
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.tobytes() for s in shingle_sets(batch["text"], shingle)]
-            yield pa.record_batch([batch["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+            sets = list(shingle_sets(batch["text"], shingle))
+            signed = signatures(sets) if sets else []
+            yield pa.record_batch([batch["doc_id"], pa.array([s.tobytes() for s in sets], pa.binary()),
+                                   pa.array([row.tobytes() for row in signed], pa.binary())], ["doc_id", "shingles", "signature"])
     return full
 
 
-def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets which pairs of similarity ``percent`` connect, at most one less than there are sets.
+def link_sets(sets: list[np.ndarray], signed: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect all sets which candidate pairs of similarity ``percent`` connect, at most one less than there are sets.
 
-    Every set is compared in full with those not yet reached from it, so no
-    pair of different groups is skipped.
+    Matches are counted between every set and those not yet reached from it,
+    so pairs that are connected already are skipped.  Pairs with enough matches
+    are confirmed on the full sets.
     """
     size = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), size)
-    _, term, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = np.bincount(owner[uses[term] > 1], minlength=len(sets))
-    apart = 100 * shared >= percent * size  # others have too much that no set here shares
-    starts = np.cumsum(size) - size
-    marked = np.zeros(len(uses), bool)
+    apart = np.ones(len(sets), bool)
     links = []
-    use = apart[owner]
-    owner, every = owner[use], term[use]
-    for root in np.flatnonzero(apart).tolist():
+    for root in range(len(sets)):
         reached = [root] if apart[root] else []
         apart[root] = False
         while reached and apart.any():
             one = reached.pop()
-            own = term[starts[one]:starts[one] + size[one]]
-            marked[own] = True
-            common = np.bincount(owner[marked[every]], minlength=len(sets))
-            marked[own] = False
-            near = np.flatnonzero(apart & (100 * common >= percent * (size + size[one] - common)))
-            apart[near] = False
-            links += [(one, other) for other in near.tolist()]
-            reached += near.tolist()
+            others = np.flatnonzero(apart)
+            matches = np.count_nonzero(signed[others] == signed[one], axis=1)
+            for other in others[matches >= MATCHES].tolist():
+                common = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
+                if 100 * common >= percent * (size[one] + size[other] - common):
+                    apart[other] = False
+                    links.append((one, other))
+                    reached.append(other)
     return links
 
 
@@ -103,9 +96,10 @@ def _link_cells(percent: int):
         table = table.sort_by("cell")
         cell, doc = table["cell"].to_numpy(), table["doc"].to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+        signed = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint64).reshape(-1, COORDINATES)
         bounds = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1], [True]]))
         found = [(doc[a + i], doc[a + j]) for a, b in zip(bounds[:-1], bounds[1:]) if b - a > 1
-                 for i, j in link_sets(sets[a:b], percent)]
+                 for i, j in link_sets(sets[a:b], signed[a:b], percent)]
         ends = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
     return link
@@ -118,16 +112,36 @@ def _verified(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .groupBy("bucket").applyInArrow(_link_cells(percent), "a long, b long").where("a != b").distinct())
 
 
+def _postings(groups: DataFrame) -> DataFrame:
+    """Per document its ``PREFIX`` rarest pairs of a coordinate and its value, as far as other documents share them.
+
+    A document that shares fewer than ``MATCHES`` values with others has no
+    partner and is left out.  Values are ranked by the length of their lists,
+    the same for all documents.
+    """
+    posts = groups.select("doc", F.posexplode("coordinates").alias("coordinate", "value")).select(
+        "doc", F.xxhash64("coordinate", "value").alias("list"))
+    lists = (posts.groupBy("list").agg(F.count(F.lit(1)).alias("length"), F.min("doc").alias("least")).where("length > 1"))
+    shared = posts.join(lists.hint("merge"), "list").groupBy("doc").agg(
+        F.sort_array(F.collect_list(F.struct("length", "list", "least"))).alias("shared"))
+    unshared = COORDINATES - F.size("shared")
+    return (shared.where(F.size("shared") >= MATCHES)
+            .select("doc", F.posexplode(F.slice("shared", F.lit(1), PREFIX - unshared)).alias("place", "post"), F.size("shared").alias("n"))
+            .select("doc", "post.*", (F.col("place") == PREFIX - 1 - COORDINATES + F.col("n")).alias("widest")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
                     percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``shingle``-word shingles have a Jaccard similarity of ``percent`` or more.
 
     Documents with equal sets are represented by one of them.  Each
-    representative is posted under every pair of a MinHash coordinate and its
-    value.  The lists of the first coordinates are merged first; of the others
-    only lists whose documents are not connected yet.  Members of a list are
-    compared on full sets and joined by at most one link each, so a group of
-    many copies never becomes all its pairs.  A list longer than ``LIST_PART``
+    representative is posted under pairs of a MinHash coordinate and its value,
+    but only under its rarest ones: two documents with enough matches share one
+    of these.  Each document's longest list is merged first; of the others only
+    lists whose documents are not connected yet.  Inside a list, matches are
+    counted over all coordinates, pairs above the threshold are confirmed on full
+    sets, and connected ones are skipped, so a group of many copies never becomes
+    all its pairs.  A list longer than ``LIST_PART``
     is compared part against part, first each part with the list's smallest
     document, so that even the longest one is covered exactly in small tasks.
     The table of list members grows with the input, so no join broadcasts it.
@@ -145,27 +159,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         same = ["n_shingles", "key_a", "key_b"]
         groups = work.store(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
                             .agg(F.min("doc_id").alias("doc"), F.first("coordinates").alias("coordinates")))
-        posts = groups.select("doc", F.posexplode("coordinates").alias("coordinate", "value"))
-        lists = (posts.groupBy("coordinate", "value").agg(F.count(F.lit(1)).alias("length"), F.min("doc").alias("least"))
-                 .where("length > 1"))
-        members = work.store(posts.join(lists.hint("merge"), ["coordinate", "value"]).select(
-            "doc", "coordinate", "length", "least", F.xxhash64("coordinate", "value").alias("list"),
-            F.ceil(F.col("length") / LIST_PART).alias("parts"))
-            .withColumn("part", F.pmod(F.xxhash64("doc"), "parts")))
+        members = work.store(_postings(groups).withColumn("parts", F.ceil(F.col("length") / LIST_PART))
+                             .withColumn("part", F.pmod(F.xxhash64("doc"), "parts")))
         listed = members.select(F.col("doc").alias("doc_id")).distinct()
         sets = work.store(texts.join(listed.hint("merge"), "doc_id", "left_semi")
-                          .mapInArrow(_full_sets(shingle), "doc_id long, shingles binary")
+                          .mapInArrow(_full_sets(shingle), "doc_id long, shingles binary, signature binary")
                           .withColumnRenamed("doc_id", "doc"))
-        first = members.where(F.col("coordinate") < PREFIX)
+        first = members.where("widest")
         cells = first.select(F.xxhash64("list", "part").alias("cell"), "doc").unionAll(
             first.where("parts > 1").select(F.xxhash64("list", "part").alias("cell"), F.col("least").alias("doc"))).distinct()
         links = work.store(_verified(cells, sets, percent))
         linked = connected_components(links, work)
-        known = work.store(members.where((F.col("coordinate") >= PREFIX) | (F.col("parts") > 1))
-                           .join(linked, F.col("doc") == F.col("node"), "left")
+        known = work.store(members.join(linked, F.col("doc") == F.col("node"), "left")
                            .withColumn("component", F.coalesce("component", "doc")).drop("node"))
-        divided = (known.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                   .where("low < high").select("list"))
+        # Copies share many values: of lists with the same documents one is enough.
+        same_docs = F.sum(F.xxhash64("doc").cast("decimal(38,0)")).alias("docs")
+        divided = (known.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"), same_docs)
+                   .where("low < high").groupBy("docs", "low", "high").agg(F.min("list").alias("list")).select("list"))
         # Part i meets part j in the cell (i, j) with i <= j.
         meets = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
         cells = (known.join(divided.hint("merge"), "list", "left_semi").select("list", "doc", "part", meets.alias("other"))

@@ -40,6 +40,7 @@ def _count_chunks(definition: str, size: int, overlap: int):
     """Tokens of each chunk, and the tokens before each word start inside its two overlaps."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = encoder(definition).tokenizer
+        special = max((len(token.content) for token in tokenizer.get_added_tokens_decoder().values()), default=0)
         for batch in batches:
             rows = []
             for row, start, text, last in zip(*(batch[c].to_pylist() for c in ("row", "start", "chunk", "last"))):
@@ -47,8 +48,10 @@ def _count_chunks(definition: str, size: int, overlap: int):
                 words = np.array([-1 if w is None else w for w in code.word_ids], np.int64)
                 begins = np.array([a for a, _ in code.offsets], np.int64)
                 first = np.flatnonzero(np.diff(words, prepend=-2) != 0)
-                # The last word may go on behind the chunk, so its start proves nothing.
-                marks = [{"at": start + int(begins[i]), "before": int(i)} for i in first[:-1]]
+                # The last word may go on behind the chunk, and so may a special string that begins
+                # near its end and is read as words there: such starts prove nothing.
+                marks = [{"at": start + int(begins[i]), "before": int(i)} for i in first[:-1]
+                         if last or begins[i] + special <= len(text)]
                 rows.append({
                     "row": row, "start": start, "last": last, "n_tokens": len(words),
                     "head": [m for m in marks if start < m["at"] < start + overlap],

@@ -6,16 +6,18 @@ import os
 import struct
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from mercato.llm import near_dedup
 from mercato.llm.contamination import find_items
 from mercato.llm.exact_dedup import drop_exact_copies, exact_duplicates
 from mercato.llm.language_model import CountFilter, score_texts
-from mercato.llm.near_dedup import link_sets, near_duplicates
+from mercato.llm.near_dedup import link_sets, near_duplicates, signatures
 from mercato.llm.packing import encode_pieces, pack_sequences
 from mercato.llm.personal_data import find_personal_data, luhn, pattern_spans, train_tagger
 from mercato.llm.quality import grades, train_grades
@@ -42,6 +44,14 @@ def test_token_counts_equal_the_library(spark, chunk, overlap):
     assert {r["doc_id"]: (r["n_bytes"], r["n_tokens"]) for r in rows} == want and len(rows) == len(want)
 
 
+def test_special_string_across_a_chunk_end(spark):
+    path, library = tokenizer("byte_bpe_50k.json")
+    texts = [("word " * 7000)[:32766 - i] + "d" + "\n" * 508 + "<|endoftext|>next" + " next" * 400 for i in range(0, 16, 3)]
+    rows = count_tokens(frame(spark, [(i, t, None, None, None) for i, t in enumerate(texts)]), path).collect()
+    want = {i: len(library.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+    assert {r["doc_id"]: r["n_tokens"] for r in rows} == want
+
+
 @pytest.mark.parametrize("size", [64, 2048])
 def test_packed_pieces_restore_every_document(spark, size):
     path, library = tokenizer("word_bpe_49k.json")
@@ -109,6 +119,27 @@ def test_near_duplicates_equal_brute_force(spark):
         i: (len(sets[i]), root(i), root(i) == i) for i in sets}
 
 
+def test_near_duplicates_between_groups_of_copies(spark, monkeypatch):
+    """Of chains of small changes, links of every kind are found, also in lists that are cut into parts."""
+    monkeypatch.setattr(near_dedup, "LIST_PART", 7)
+    rows = []
+    for family in range(6):
+        text = words(150, 100 + family)
+        for step in range(30):
+            text = list(text)
+            if step % 3:
+                text[(step * 37) % 150] = f"w{family}x{step}"
+            rows.append((len(rows), " ".join(text), None, None, None))
+    sets = [shingles(row[1]) for row in rows]
+    label = list(range(len(rows)))
+    for i, j in combinations(range(len(rows)), 2):
+        if label[i] != label[j] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+            low, high = sorted((label[i], label[j]))
+            label = [low if x == high else x for x in label]
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(frame(spark, rows), percent=85).collect()}
+    assert found == dict(enumerate(label)) and 6 <= len(set(label)) < 60
+
+
 def test_set_links_connect_what_pairs_connect():
     rng = np.random.default_rng(3)
     base = np.arange(100, dtype=np.uint64)
@@ -123,7 +154,7 @@ def test_set_links_connect_what_pairs_connect():
             label = [label[a] if x == label[b] else x for x in label]
         return {frozenset(i for i in range(40) if label[i] == x) for x in label}
 
-    links = link_sets(sets, 80)
+    links = link_sets(sets, signatures(sets), 80)
     assert groups(links) == groups(near) and len(links) < 40 and set(map(frozenset, links)) <= set(map(frozenset, near))
 
 
