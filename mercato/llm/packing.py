@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from mercato.llm.storage import Workspace, id_and_text
 from mercato.llm.tokens import encoder, read_tokenizer
+from mercato.operators.prefix import dense_positions
 
 # Bins filled to this share are finished and not packed further.
 NEARLY_FULL = 0.995
 # Bins that one task packs in a merge round.
 GROUP_BINS = 100_000
+# A round in groups that saves less than this share of the bins is the last of its kind.
 LEAST_GAIN = 0.005
 
 
@@ -101,12 +103,63 @@ def _merge_bins(size: int, step: int):
     return merge
 
 
+def best_fit_counts(counts: dict[int, int], size: int) -> np.ndarray:
+    """``best_fit`` for any number of items, given how many there are of each length.
+
+    Items are numbered from 0, longest first.  Returns rows (first item, first bin,
+    offset): from there on, each following item lies in the following bin at that offset.
+    """
+    room: list[list[tuple[int, int]]] = [[] for _ in range(size + 1)]  # runs of equal open bins by free space
+    runs, item, opened = [], 0, 0
+    for length in sorted(counts, reverse=True):
+        left, space = counts[length], length
+        while left and space <= size:
+            if not room[space]:
+                space += 1
+                continue
+            first, bins = room[space].pop()
+            used = min(left, bins)
+            runs.append((item, first, size - space))
+            if used < bins:
+                room[space].append((first + used, bins - used))
+            room[space - length].append((first, used))
+            item, left = item + used, left - used
+            space = length  # the bins filled just now may be the fullest that still fit
+        each = size // length
+        whole, rest = divmod(left, each)
+        for layer in range(each):
+            if count := whole + (layer < rest):
+                runs.append((item, opened, layer * length))
+                item += count
+        room[size - each * length].append((opened, whole)) if whole else None
+        room[size - rest * length].append((opened + whole, 1)) if rest else None
+        opened += whole + (rest > 0)
+    return np.array(runs, np.int64).reshape(-1, 3)
+
+
+def _merge_lengths(bins: DataFrame, size: int, step: int) -> DataFrame:
+    """Pack all bins as items in one best fit, however many there are: only their lengths are gathered."""
+    counts = {row["length"]: row["count"] for row in bins.groupBy("length").count().collect()}
+    runs = best_fit_counts(counts, size)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            item = batch["position"].to_numpy() - 1
+            first, into, offset = runs[np.searchsorted(runs[:, 0], item, "right") - 1].T
+            yield pa.record_batch([batch["top"], pa.array(-((step << 52) + 1) - (into + item - first)), pa.array(offset),
+                                   batch["length"]], ["old", "new", "by", "length"])
+
+    numbered = dense_positions(bins.select("top", "length"), [F.desc("length"), F.asc("top")])
+    return numbered.mapInArrow(place, "old long, new long, by long, length long")
+
+
 def pack_sequences(items: DataFrame, size: int = 2048) -> DataFrame:
     """Place items of ``length`` 1 to ``size`` into as few sequences of ``size`` as best fit finds.
 
     Every partition packs its own items.  Bins that are nearly full are done;
     the others are dealt into groups of bounded size and packed again as items,
-    round by round, until one group is left or a round saves almost nothing.
+    round by round, until one group is left.  Where rounds stop saving while there
+    still are several, a last best fit over the lengths of all bins ends them.
     Only lengths take part, never the items' contents, and no item is left out.
 
     ``items`` is read from storage more than once, so it should be a stored
@@ -121,11 +174,12 @@ def pack_sequences(items: DataFrame, size: int = 2048) -> DataFrame:
                    .select("bin", F.col("bin").alias("top"), F.lit(0).cast("long").alias("shift"), "length"))
         current = work.store(current)
         moves = current.drop("length")
-        bins, step = current.count(), 0
+        bins, step, stalled = current.count(), 0, False
         while bins > 1:
-            groups = -(-bins // GROUP_BINS)
+            groups = 1 if stalled else -(-bins // GROUP_BINS)
             step += 1
             merged = work.store(
+                _merge_lengths(current, size, step) if stalled else
                 current.withColumn("group", F.pmod(F.xxhash64("top", F.lit(step)), F.lit(groups)))
                 .groupBy("group").applyInArrow(_merge_bins(size, step), "old long, new long, by long, length long"))
             moves = work.store(
@@ -133,8 +187,9 @@ def pack_sequences(items: DataFrame, size: int = 2048) -> DataFrame:
                 .select("bin", F.coalesce("new", "top").alias("top"), (F.col("shift") + F.coalesce("by", F.lit(0))).alias("shift")))
             current = work.store(merged.groupBy(F.col("new").alias("top")).agg(F.sum("length").alias("length")))
             before, bins = bins, current.count()
-            if groups == 1 or bins > (1 - LEAST_GAIN) * before:
+            if groups == 1:
                 break
+            stalled = bins > (1 - LEAST_GAIN) * before
             current = current.where(F.col("length") < NEARLY_FULL * size)
             bins = current.count()
         return work.keep(placed.join(moves, "bin", "left").select(
