@@ -65,7 +65,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold the largest id of their text, each once, with all columns."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"), "text_sha256").distinct()
-    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (digest == F.col("text_sha256"))
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = exact_duplicates(docs).where("kept").select("doc_id", "text_sha256").distinct().alias("stays")
+    digest = F.sha2(F.coalesce("given.text", F.lit("")).cast("binary"), 256)
+    same = F.col("given.doc_id").eqNullSafe(F.col("stays.doc_id")) & (digest == F.col("stays.text_sha256"))
+    return docs.alias("given").join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])

@@ -56,6 +56,11 @@ class Workspace:
         """Checkpoint a small table (rows per document, no texts) that outlives this workspace."""
         return df.checkpoint()
 
+    def drop_before(self, number: int) -> None:
+        """Remove the stored tables before the one with this number (from 0), which nothing reads any more."""
+        for i in range(number):
+            self._delete(f"{self.root}/{i}")
+
     def _delete(self, path: str) -> None:
         target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
