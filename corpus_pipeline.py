@@ -6,8 +6,6 @@ the last return the columns of the input documents.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,6 @@ from mercato.llm.packing import encode_pieces, pack_sequences
 from mercato.llm.quality import grades, train_grades
 from mercato.llm.queries import text_grade, tokenizer_file
 from mercato.llm.storage import Workspace, read_table
-from mercato.session import work_path
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,11 +60,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder and return the packed pieces."""
+    """Apply all stages to the documents of a folder and return the packed pieces.
+
+    Each stage's result is stored and replaces that of the stage before it; only
+    the last one stays.  Without documents there are no pieces.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    root = work_path(spark, "corpus", f"pipeline-{uuid.uuid4().hex}")
+    work = Workspace(spark, "pipeline")
     for number, (_, stage) in enumerate(STAGES):
-        path = f"{root}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = work.store(stage(spark, docs, sf_dir))
+        work.drop_before(number)
     return docs
