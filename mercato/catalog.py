@@ -13,14 +13,14 @@ from inspect import Parameter, getmembers, isfunction, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.plans import (activity, business, delivery, finance, ingest, mart, model, monitoring, operations, orders, quality,
-                           reports, segments)
+from mercato.plans import (activity, business, complaints, delivery, finance, ingest, mart, model, monitoring, operations, orders,
+                           quality, reports, segments)
 from mercato.streaming import daily_totals, order_facts, risk_queue
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (business, segments, activity, orders, mart, quality, ingest, model, monitoring, operations, delivery, finance, reports,
-           daily_totals, order_facts, risk_queue)
+MODULES = (business, segments, activity, orders, mart, quality, ingest, model, monitoring, operations, delivery, complaints, finance,
+           reports, daily_totals, order_facts, risk_queue)
 
 
 def _is_job(function: object) -> bool:
