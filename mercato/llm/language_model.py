@@ -1,8 +1,9 @@
-"""Text scores from a log-frequency Bloom filter of bigram counts, smoothed with exact word counts."""
+"""Text scores from a broadcast log-frequency Bloom filter of n-gram counts, smoothed with exact word counts."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,18 @@ from mercato.llm.words import blocks, mix
 END = np.uint64(0x5851F42D4C957F2D)
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 PROBES = 4
-# Bits per entry; with four probes about 2 % of the questions get a wrong yes.
-ENTRY_BITS = 8
+# Bytes per entry; with four probes about 2 % of the questions get a wrong yes.
+ENTRY_BYTES = 1
 MOST_LEVELS = 40
-# Weight of the bigram estimate after a known and after an unknown bigram.
-AFTER_KNOWN, AFTER_UNKNOWN = 0.5, 0.03
-# Source of the stored rows that answer no block but hold totals over all words.
-TOTALS = -1
+# Text in one block, and filter that workers hold at a time.
+BLOCK_BYTES, PASS_BYTES = 16 << 20, 256 << 20
+# Sources of the stored rows that answer no block: filter segments, and the levels of words, bigrams and trigrams.
+SEGMENT, LEVELS = -4, (-1, -2, -3)
+
+
+def level(counts: np.ndarray) -> np.ndarray:
+    """The power of two that a count is rounded down to."""
+    return np.frexp(counts)[1] - 1
 
 
 class CountFilter:
@@ -32,17 +38,24 @@ class CountFilter:
     Its size follows from the entries it has to hold, so no n-gram is left out.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        levels = np.frexp(counts)[1] - 1
-        self.size = ENTRY_BITS * int((levels + 1).sum())
-        self.bits = np.zeros(self.size, bool)
-        for level in range(int(levels.max(initial=-1)) + 1):
-            grams, levels = grams[levels >= level], levels[levels >= level]
-            for bit in self._places(grams, level):
-                self.bits[bit] = True
-
-    def _places(self, grams: np.ndarray, level: int) -> Iterator[np.ndarray]:
-        spread = mix(grams ^ mix(np.array([level + 1], np.uint64)))
+    def __init__(self, packed: bytes | np.ndarray):
+        self.packed = np.frombuffer(packed, np.uint8)
+        self.size = 8 * len(self.packed)
+
+    @classmethod
+    def build(cls, grams: np.ndarray, counts: np.ndarray, entry_bytes: int = ENTRY_BYTES) -> CountFilter:
+        levels = level(counts)
+        new = cls(np.zeros(entry_bytes * int((levels + 1).sum()), np.uint8))
+        bits = np.zeros(new.size, bool)
+        for at in range(int(levels.max(initial=-1)) + 1):
+            grams, levels = grams[levels >= at], levels[levels >= at]
+            for bit in new._places(grams, at):
+                bits[bit] = True
+        new.packed = np.packbits(bits, bitorder="little")
+        return new
+
+    def _places(self, grams: np.ndarray, at: int) -> Iterator[np.ndarray]:
+        spread = mix(grams ^ mix(np.array([at + 1], np.uint64)))
         for probe in range(PROBES):
             yield (spread + np.uint64(probe) * (spread >> np.uint64(32) | np.uint64(1))) % np.uint64(self.size)
 
@@ -50,17 +63,53 @@ class CountFilter:
         """How many powers of two, from 1 on, pass the membership test before one fails; 0 for an unknown n-gram."""
         out = np.zeros(len(grams), np.uint8)
         at = np.arange(len(grams) if self.size else 0)
-        for level in range(MOST_LEVELS):
+        for power in range(MOST_LEVELS):
             found = np.ones(len(at), bool)
-            for bit in self._places(grams[at], level) if len(at) else ():
-                found &= self.bits[bit]
+            for bit in self._places(grams[at], power) if len(at) else ():
+                found &= self.packed[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
             at = at[found]
             if not len(at):
                 break
-            out[at] = level + 1
+            out[at] = power + 1
         return out
 
 
+class Model(NamedTuple):
+    """What the whole corpus tells about n-grams, apart from the counts of single ones."""
+
+    tokens: int
+    distinct: int
+    priors: tuple[float, float]     # of bigrams and trigrams: occurrences that the shorter history counts for
+    lost: tuple[float, float]       # shares of their occurrences that rounding down loses
+    usual: np.ndarray               # mean count of the bigrams of each level, from 0 for unknown ones
+
+
+def fit_model(levels: np.ndarray) -> Model:
+    """Fit from the number of n-grams and of their occurrences per level, for words, bigrams and trigrams.
+
+    Priors follow Good and Turing: on average over all histories the shorter one
+    gets the share of n-grams that occur once, which is how often new ones appear.
+    """
+    number, uses = levels[:, 0].astype(float), levels[:, 1].astype(float)
+    usual = uses / np.maximum(number, 1)
+    priors = []
+    for order in (1, 2):
+        low, high = 1e-3, 1e6
+        for _ in range(60):
+            middle = (low * high) ** 0.5
+            new = (uses[order - 1] * middle / (usual[order - 1] + middle)).sum()
+            low, high = (middle, high) if new < number[order, 0] else (low, middle)
+        priors.append(high)
+    kept = (number * 2.0 ** np.arange(MOST_LEVELS)).sum(axis=1) / np.maximum(uses.sum(axis=1), 1)
+    return Model(int(levels[0, 1].sum()), int(levels[0, 0].sum()), tuple(priors), tuple((1 - kept[1:]).tolist()),
+                 np.concatenate([[0.0], usual[1]]))
+
+
+def smooth(seen: np.ndarray, history: np.ndarray, shorter: np.ndarray, prior: float, lost: float) -> np.ndarray:
+    """Probability after a history; what rounding loses of its occurrences goes to the shorter history's estimate."""
+    return (np.minimum(seen, history) + (prior + lost * history) * shorter) / (history + prior)
+
+
 def _tokens(table: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Per block of rows: its first row, tokens with an end after each text, the token before each, and its row."""
     for block in blocks(table["text"], lower=True):
@@ -70,86 +119,111 @@ def _tokens(table: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.n
         yield block.row, tokens, np.concatenate([[END], tokens[:-1]]), doc
 
 
-def _bigrams(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return mix(before * _SPREAD + tokens)
+def _grams(before: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bigram and the trigram that end at each token; the lowest bit tells them apart.
 
-
-def _letters(source: int, grams: list[np.ndarray], learnt: list[np.ndarray], groups: int) -> dict[str, list]:
-    distinct, which = np.unique(np.concatenate(grams), return_inverse=True)
-    uses = np.bincount(which, weights=np.concatenate(learnt)).astype(np.int64)
-    return letters(source, distinct, groups, uses)
+    A text's first token has no trigram of its own: its place repeats the bigram.
+    """
+    pairs = mix(before * _SPREAD + tokens) & ~np.uint64(1)
+    triples = mix(np.concatenate([[END], pairs[:-1]]) * _SPREAD + tokens) | np.uint64(1)
+    return pairs, np.where(before == END, pairs, triples)
 
 
 def _count(groups: int):
     def count(key: tuple, table: pa.Table) -> pa.Table:
-        """Words of a block, then its bigrams, with their counts in training texts."""
+        """Words of a block, then its bigrams and trigrams, with their counts in training texts."""
         held_out = table["held_out"].to_numpy()
-        words, pairs, learnt = [], [], []
+        words, learnt, grams = [], [], []
         for row, tokens, before, doc in _tokens(table):
             train = ~held_out[row + doc]
             words.append(tokens)
             learnt.append(train)
-            pairs.append(_bigrams(before, tokens))
-        of_words, of_pairs = (_letters(key[0].as_py(), grams, learnt, groups) for grams in (words, pairs))
-        of_pairs["target"] = [groups + target for target in of_pairs["target"]]
-        return pa.table({name: pa.array(of_words[name] + of_pairs[name], kind) for name, kind in (
+            pairs, triples = _grams(before, tokens)
+            grams += [pairs[train], triples[train & (before != END)]]
+        source = key[0].as_py()
+        distinct, which = np.unique(np.concatenate(words), return_inverse=True)
+        of_words = letters(source, distinct, groups, np.bincount(which, weights=np.concatenate(learnt)).astype(np.int64))
+        distinct, uses = np.unique(np.concatenate(grams), return_counts=True)
+        of_grams = letters(source, distinct, groups, uses)
+        of_grams["target"] = [groups + target for target in of_grams["target"]]
+        return pa.table({name: pa.array(of_words[name] + of_grams[name], kind) for name, kind in (
             ("target", pa.int32()), ("source", pa.int32()), ("c0", pa.binary()), ("c1", pa.binary()))})
     return count
 
 
-def _add_up(groups: int):
+def _per_level(counts: np.ndarray) -> bytes:
+    """Number of n-grams and of their occurrences per level."""
+    levels = level(counts)
+    return np.array([np.bincount(levels, minlength=MOST_LEVELS), np.bincount(levels, counts, MOST_LEVELS)]).astype(np.int64).tobytes()
+
+
+def _add_up(groups: int, entry_bytes: int):
     def add_up(key: tuple, table: pa.Table) -> pa.Table:
-        """Answer the blocks that sent a group of hashes: total counts of words, levels of bigrams in the group's filter."""
+        """Total counts of a group of hashes: words are answered to the blocks that sent them, n-grams fill a filter segment."""
         value, rows = column(table, "c0", np.uint64)
         uses, _ = column(table, "c1", np.int64)
         distinct, which = np.unique(value, return_inverse=True)
         total = np.bincount(which, weights=uses).astype(np.int64)
-        target, sources = key[0].as_py(), table["source"].to_pylist()
-        ends = np.cumsum(rows)
+        target = key[0].as_py()
         if target >= groups:
-            kept = total > 0
-            levels = CountFilter(distinct[kept], total[kept]).levels(distinct)[which]
-            # A block knows its own bigrams, and their order.
-            hashes, answers = [b""] * len(rows), [levels[a:b].tobytes() for a, b in zip(ends - rows, ends)]
+            pair = distinct & np.uint64(1) == 0
+            sources, hashes = [*LEVELS[1:], SEGMENT], [b""] * 3
+            answers = [_per_level(total[pair]), _per_level(total[~pair]), CountFilter.build(distinct, total, entry_bytes).packed.tobytes()]
         else:
-            counts = total[which]
-            sources.append(TOTALS)
+            counts, ends = total[which], np.cumsum(rows)
+            sources = [*table["source"].to_pylist(), LEVELS[0]]
             hashes = [*[value[a:b].tobytes() for a, b in zip(ends - rows, ends)], b""]
-            answers = [*[counts[a:b].tobytes() for a, b in zip(ends - rows, ends)],
-                       np.array([total.sum(), (total > 0).sum()], np.int64).tobytes()]
+            answers = [*[counts[a:b].tobytes() for a, b in zip(ends - rows, ends)], _per_level(total[total > 0])]
         return pa.table({"source": pa.array(sources, pa.int32()), "target": pa.array([target] * len(sources), pa.int32()),
                          "c0": pa.array(hashes, pa.binary()), "c1": pa.array(answers, pa.binary())})
     return add_up
 
 
-def _score(groups: int, tokens_total: int, distinct: int):
+def _probe(grams: np.ndarray, groups: int, segments: dict[int, bytes]) -> np.ndarray:
+    """Levels of those of the ascending ``grams`` that belong to the given filter segments."""
+    asked = letters(0, grams, groups)
+    found = [CountFilter(segments[groups + target]).levels(np.frombuffer(packed, np.uint64))
+             for target, packed in zip(asked["target"], asked["c0"]) if groups + target in segments]
+    return np.concatenate([np.zeros(0, np.uint8), *found])
+
+
+def _ask(groups: int, turn: int, segments):
+    def ask(key: tuple, table: pa.Table) -> pa.Table:
+        """Levels of a block's distinct n-grams in the segments of one turn."""
+        grams = np.unique(np.concatenate([part for _, tokens, before, _ in _tokens(table) for part in _grams(before, tokens)]))
+        return pa.table({"source": pa.array([key[0].as_py()], pa.int32()), "target": pa.array([2 * groups + turn], pa.int32()),
+                         "c0": pa.array([b""], pa.binary()), "c1": pa.array([_probe(grams, groups, segments.value).tobytes()], pa.binary())})
+    return ask
+
+
+def _score(groups: int, model: Model, segments):
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        # Answers about bigrams hold no hashes.
-        word = column(answers, "c0", np.uint64)[0]
         target, packed = answers["target"].to_numpy(), answers["c1"].to_pylist()
+        word = column(answers, "c0", np.uint64)[0]
         uses = np.frombuffer(b"".join(part for part, group in zip(packed, target) if group < groups), np.int64)
         order = np.argsort(word)
         word, uses = word[order], uses[order]
         parts = list(_tokens(table))
-        # Groups follow the leading bits of the hashes, so the answers lie in the order of the distinct bigrams.
-        levels = np.frombuffer(b"".join(packed[i] for i in np.argsort(target) if target[i] >= groups), np.uint8)
-        pairs = [_bigrams(before, tokens) for _, tokens, before, _ in parts]
-        which = np.unique(np.concatenate(pairs), return_inverse=True)[1] if pairs else np.zeros(0, int)
-        counts = np.where(levels > 0, 2.0 ** (levels - 1.0), 0)[which]
+        grams = [part for _, tokens, before, _ in parts for part in _grams(before, tokens)]
+        distinct, which = np.unique(np.concatenate([np.zeros(0, np.uint64), *grams]), return_inverse=True)
+        # Segments follow the leading bits of the hashes, so earlier turns answered the first of the distinct n-grams.
+        earlier = b"".join(packed[i] for i in np.argsort(target) if target[i] >= groups)
+        levels = np.concatenate([np.frombuffer(earlier, np.uint8), _probe(distinct, groups, segments.value)])[which]
         sums, at = [], 0
         for _, tokens, before, doc in parts:
             own = uses[np.searchsorted(word, tokens)]
+            base = (own + 1) / (model.tokens + model.distinct + 1)
+            pair, triple = levels[at:at + len(tokens)], levels[at + len(tokens):at + 2 * len(tokens)]
+            at += 2 * len(tokens)
+            rounded = np.concatenate([[0.0], 2.0 ** np.arange(MOST_LEVELS)])
             context = np.concatenate([uses[np.searchsorted(word, before[:1])], own[:-1]])
-            base = (own + 1) / (tokens_total + distinct + 1)
-            pair = counts[at:at + len(tokens)]
-            at += len(tokens)
-            known = np.concatenate([[False], pair[:-1] > 0]) & (before != END)
-            weight = np.where(known, AFTER_KNOWN, AFTER_UNKNOWN)
-            mixed = (1 - weight) * base + weight * np.minimum(pair / np.maximum(context, 1), 1)
+            two = smooth(rounded[pair], context, base, model.priors[0], model.lost[0])
+            context = model.usual[np.concatenate([[0], pair[:-1]])]
+            three = np.where(before == END, two, smooth(rounded[triple], context, two, model.priors[1], model.lost[1]))
             rows = int(doc[-1]) + 1
             sums.append(np.column_stack([np.bincount(doc, minlength=rows), np.bincount(doc, weights=own > 0, minlength=rows),
                                          np.bincount(doc, weights=np.log10(base), minlength=rows),
-                                         np.bincount(doc, weights=np.log10(mixed), minlength=rows)]))
+                                         np.bincount(doc, weights=np.log10(three), minlength=rows)]))
         total = np.concatenate(sums) if sums else np.zeros((0, 4))
         return pa.table({"doc_id": table["doc_id"], "held_out": table["held_out"],
                          "n_tokens": total[:, 0].astype(np.int64), "n_known": total[:, 1].astype(np.int64),
@@ -157,33 +231,64 @@ def _score(groups: int, tokens_total: int, distinct: int):
     return score
 
 
-def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Learn word and bigram counts from the texts that are not ``held_out``, and score all texts.
+def _turns(sizes: dict[int, int], most: int) -> list[list[int]]:
+    """Consecutive filter segments that fit into ``most`` bytes together."""
+    turns, held = [[]], 0
+    for segment in sorted(sizes):
+        if turns[-1] and held + sizes[segment] > most:
+            turns.append([])
+            held = 0
+        turns[-1].append(segment)
+        held += sizes[segment]
+    return turns
+
+
+def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
+                block_bytes: int = BLOCK_BYTES, pass_bytes: int = PASS_BYTES, entry_bytes: int = ENTRY_BYTES) -> DataFrame:
+    """Learn word and n-gram counts from the texts that are not ``held_out``, and score all texts.
 
-    All words and bigrams are counted, each in the group that its hash names, and
-    reach every block of texts as answers to its own distinct words and bigrams.
-    Word counts are exact.  Bigram counts, rounded down to powers of two, go into a
-    Bloom filter; a question probes for 1, 2, 4, ... until a test fails.  Every
-    group has a filter of its own, as large as its bigrams need, so the model grows
-    with the corpus while no task holds more than a group.
+    Words, bigrams and trigrams are counted, each in the group that its hash names.
+    Word counts stay exact and return to the blocks of texts that hold the word.
+    Counts of n-grams are rounded down to powers of two and fill a Bloom filter, a
+    segment per group, as large as its entries need.  The segments are broadcast
+    to the workers, at most ``pass_bytes`` at a time, and every pass reads the texts
+    once more.  A question probes for 1, 2, 4, ... until a test fails; more
+    ``entry_bytes`` make a wrong yes rarer than the usual 2 %.  Texts are
+    dealt into blocks of about ``block_bytes``, so no task grows with the corpus.
 
     Returns per input row ``doc_id``, ``held_out``, ``n_tokens`` (words and one
     end), ``n_known`` (tokens of training texts), ``train_tokens``, ``base_score``
-    (add-one word model) and ``score`` (with bigrams), both log10 probabilities.
-    A-Z count as a-z.  A null text is empty and has the end only.
+    (add-one word model) and ``score`` (with n-grams), both log10 probabilities.
+    A-Z count as a-z.  A null text is empty and has the end only.  Repeated rows
+    count and are scored one by one; an empty table gives no rows.
     """
     spark = docs.sparkSession
-    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = id_and_text(docs.withColumn("held_out", F.coalesce(held_out, F.lit(False))), id_col, text_col, "held_out")
-    texts = texts.withColumn("source", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(2 * groups)).cast("int"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = 1 + size // block_bytes
+    texts = texts.withColumn("source", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(groups)).cast("int"))
+    answer = "source int, target int, c0 binary, c1 binary"
     with Workspace(spark, "language-model") as work:
-        counted = work.store(texts.groupBy("source").applyInArrow(
-            _count(groups), "target int, source int, c0 binary, c1 binary").groupBy("target").applyInArrow(
-            _add_up(groups), "source int, target int, c0 binary, c1 binary"))
-        totals = [np.frombuffer(row["c1"], np.int64) for row in counted.where(F.col("source") == TOTALS).select("c1").collect()]
-        tokens_total, distinct = (int(n) for n in np.sum([np.zeros(2, np.int64), *totals], axis=0))
+        counted = work.store(texts.groupBy("source").applyInArrow(_count(groups), "target int, source int, c0 binary, c1 binary")
+                             .groupBy("target").applyInArrow(_add_up(groups, entry_bytes), answer))
+        levels = np.zeros((len(LEVELS), 2, MOST_LEVELS), np.int64)
+        for row in counted.where(F.col("source").isin(*LEVELS)).select("source", "c1").toLocalIterator():
+            levels[LEVELS.index(row["source"])] += np.frombuffer(row["c1"], np.int64).reshape(2, -1)
+        filters = counted.where(F.col("source") == SEGMENT)
+        turns = _turns(dict(filters.select("target", F.length("c1")).collect()), pass_bytes)
+        answers = counted.where("source >= 0")
+        for turn, segments in enumerate(turns):
+            held = spark.sparkContext.broadcast(
+                {row["target"]: bytes(row["c1"]) for row in filters.where(F.col("target").isin(segments)).select("target", "c1").collect()})
+            if turn < len(turns) - 1:
+                answers = answers.unionAll(work.store(texts.groupBy("source").applyInArrow(_ask(groups, turn, held), answer)))
+                held.destroy()
         id_type = texts.schema["doc_id"].dataType.simpleString()
-        scored = texts.groupBy("source").cogroup(counted.where("source >= 0").groupBy("source")).applyInArrow(
-            _score(groups, tokens_total, distinct),
-            f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
-        return work.keep(scored.withColumn("train_tokens", F.lit(tokens_total)))
+        model = fit_model(levels)
+        scored = work.keep(
+            texts.groupBy("source").cogroup(answers.groupBy("source")).applyInArrow(
+                _score(groups, model, held),
+                f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+            .withColumn("train_tokens", F.lit(model.tokens).cast("long")))
+        held.destroy()
+        return scored

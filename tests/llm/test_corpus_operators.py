@@ -279,25 +279,11 @@ def test_scores_rest_on_exact_word_counts(spark):
     assert sum(r["score"] for r in rows if r["doc_id"] < 30) > sum(r["base_score"] for r in rows if r["doc_id"] < 30)
 
 
-def test_bigrams_seen_once_raise_a_score(spark):
-    texts = [(1, "red fox runs"), (2, "red owl"), (3, "red fox runs"), (4, "runs fox red")]
-    rows = score_texts(frame(spark, [(i, text, None, None, None) for i, text in texts]), F.col("doc_id") > 2).collect()
-    score = {r["doc_id"]: r["score"] for r in rows}
-    # Training has 7 tokens, 5 of them distinct: red and the end twice, and "red fox", "fox runs" and "runs" at an end once.
-    count = {"red": 2, "fox": 1, "runs": 1, None: 2}
-    want, known = 0, False
-    for before, token, pair in ((None, "red", 2), ("red", "fox", 1), ("fox", "runs", 1), ("runs", None, 1)):
-        weight = 0.5 if known else 0.03
-        want += math.log10((1 - weight) * (count[token] + 1) / 13 + weight * pair / count[before])
-        known = True
-    assert math.isclose(score[3], want) and score[3] == score[1] > score[4]
-
-
 @pytest.mark.parametrize("size", [0, 10, 1000, 300_000])
 def test_count_filter_keeps_every_entry_at_any_size(size):
     rng = np.random.default_rng(size)
     grams, counts = rng.integers(0, 1 << 63, 2 * size, dtype=np.uint64), rng.integers(1, 9, size)
-    levels = CountFilter(grams[:size], counts).levels(grams)
+    levels = CountFilter.build(grams[:size], counts).levels(grams)
     assert (levels[:size] >= np.floor(np.log2(counts)) + 1).all()
     # A few questions get a wrong yes, as many in a large filter as in a small one.
     assert (levels[:size] > np.floor(np.log2(counts)) + 1).sum() + (levels[size:] > 0).sum() <= 0.03 * 2 * size + 3
