@@ -22,7 +22,11 @@ PROBES = 4
 ENTRY_BYTES = 1
 MOST_LEVELS = 40
 # Text in one block, and filter that workers hold at a time.
-BLOCK_BYTES, PASS_BYTES = 16 << 20, 256 << 20
+BLOCK_BYTES, PASS_BYTES = 8 << 20, 256 << 20
+# N-grams that a filter takes at a time, so that the work stays in the processor's cache.
+STEP = 1 << 16
+# Beside its group, these bytes of a hash name an n-gram: groups have a few million, so equal ones are rarer than wrong answers.
+NAME_BYTES = 5
 # Sources of the stored rows that answer no block: filter segments, and the levels of words, bigrams and trigrams.
 SEGMENT, LEVELS = -4, (-1, -2, -3)
 
@@ -48,9 +52,11 @@ class CountFilter:
         new = cls(np.zeros(entry_bytes * int((levels + 1).sum()), np.uint8))
         bits = np.zeros(new.size, bool)
         for at in range(int(levels.max(initial=-1)) + 1):
-            grams, levels = grams[levels >= at], levels[levels >= at]
-            for bit in new._places(grams, at):
-                bits[bit] = True
+            if at:
+                grams, levels = grams[levels >= at], levels[levels >= at]
+            for first in range(0, len(grams), STEP):
+                for bit in new._places(grams[first:first + STEP], at):
+                    bits[bit] = True
         new.packed = np.packbits(bits, bitorder="little")
         return new
 
@@ -61,6 +67,8 @@ class CountFilter:
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """How many powers of two, from 1 on, pass the membership test before one fails; 0 for an unknown n-gram."""
+        if len(grams) > STEP:
+            return np.concatenate([self.levels(grams[first:first + STEP]) for first in range(0, len(grams), STEP)])
         out = np.zeros(len(grams), np.uint8)
         at = np.arange(len(grams) if self.size else 0)
         for power in range(MOST_LEVELS):
@@ -144,8 +152,8 @@ def _count(groups: int):
         distinct, which = np.unique(np.concatenate(words), return_inverse=True)
         of_words = letters(source, distinct, groups, np.bincount(which, weights=np.concatenate(learnt)).astype(np.int64))
         distinct, uses = np.unique(np.concatenate(grams), return_counts=True)
-        of_grams = letters(source, distinct, groups, uses)
-        of_grams["target"] = [groups + target for target in of_grams["target"]]
+        of_grams = letters(source, distinct, groups, distinct.view(np.uint8).reshape(-1, 8)[:, :NAME_BYTES], uses)
+        of_grams |= {"target": [groups + target for target in of_grams["target"]], "c0": of_grams["c1"], "c1": of_grams["c2"]}
         return pa.table({name: pa.array(of_words[name] + of_grams[name], kind) for name, kind in (
             ("target", pa.int32()), ("source", pa.int32()), ("c0", pa.binary()), ("c1", pa.binary()))})
     return count
@@ -160,11 +168,16 @@ def _per_level(counts: np.ndarray) -> bytes:
 def _add_up(groups: int, entry_bytes: int):
     def add_up(key: tuple, table: pa.Table) -> pa.Table:
         """Total counts of a group of hashes: words are answered to the blocks that sent them, n-grams fill a filter segment."""
-        value, rows = column(table, "c0", np.uint64)
-        uses, _ = column(table, "c1", np.int64)
+        target = key[0].as_py()
+        uses, rows = column(table, "c1", np.int64)
+        if target >= groups:
+            value = np.zeros((len(uses), 8), np.uint8)
+            value[:, :NAME_BYTES] = np.frombuffer(b"".join(table["c0"].to_pylist()), np.uint8).reshape(-1, NAME_BYTES)
+            value = value.view(np.uint64).ravel()
+        else:
+            value, _ = column(table, "c0", np.uint64)
         distinct, which = np.unique(value, return_inverse=True)
         total = np.bincount(which, weights=uses).astype(np.int64)
-        target = key[0].as_py()
         if target >= groups:
             pair = distinct & np.uint64(1) == 0
             sources, hashes = [*LEVELS[1:], SEGMENT], [b""] * 3
@@ -182,7 +195,7 @@ def _add_up(groups: int, entry_bytes: int):
 def _probe(grams: np.ndarray, groups: int, segments: dict[int, bytes]) -> np.ndarray:
     """Levels of those of the ascending ``grams`` that belong to the given filter segments."""
     asked = letters(0, grams, groups)
-    found = [CountFilter(segments[groups + target]).levels(np.frombuffer(packed, np.uint64))
+    found = [CountFilter(segments[groups + target]).levels(np.frombuffer(packed, np.uint64) & np.uint64((1 << 8 * NAME_BYTES) - 1))
              for target, packed in zip(asked["target"], asked["c0"]) if groups + target in segments]
     return np.concatenate([np.zeros(0, np.uint8), *found])
 
