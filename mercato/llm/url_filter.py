@@ -90,12 +90,13 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id", url_col: str = "url",
-               html_col: str | None = "html") -> DataFrame:
+               html_col: str | None = "html", redirects: DataFrame | None = None) -> DataFrame:
     """Judge every page by the rules, and pages without a rule by their aliases.
 
     Canonical links, refresh redirects and the redirects that sites apply to
     alternative spellings connect urls; the connected components of these edges
-    are groups of aliases.  A page's own rule always decides for it.  Without
+    are groups of aliases.  ``redirects`` adds redirects that a crawler observed, as
+    urls in its first two columns; null urls there are ignored.  A page's own rule always decides for it.  Without
     one, an allowed alias wins over a blocked one, a blocked alias blocks, and
     a page without judged aliases is allowed.
 
@@ -119,6 +120,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id",
         edges = judged.where("host != ''").select(F.col("url").alias("a"), F.explode("links").alias("link"))
         # A link's own spelling redirects too, so that it meets pages that reach the same place.
         edges = edges.select("a", F.explode(F.array("link", redirect_target(F.col("link")))).alias("b"))
+        if redirects is not None:
+            edges = edges.unionAll(redirects.toDF("a", "b", *map(str, range(len(redirects.columns) - 2))).select("a", "b"))
         groups = connected_components(edges, work)
         members = work.store(judged.drop("links").join(groups, F.col("url") == F.col("node"), "left").drop("node", "url"))
         decided = (members.where("component is not null and own is not null").groupBy("component")
