@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from mercato.modeling import preprocess as pp
+from mercato.modeling import train as training
 from mercato.modeling.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from mercato.modeling.split import stratified_split
 from mercato.plans import model as m
@@ -49,6 +50,18 @@ def test_unseen_and_null_categories_become_zero_vectors(spark):
     assert all(v == 0.0 for v in vec[: len(NUMERIC_FEATURES)])
 
 
+def test_learners_get_even_parts_of_bounded_size(spark, tmp_path):
+    spark.range(5000).selectExpr("concat('o', id) AS order_id").coalesce(1).write.parquet(f"{tmp_path}/rows")
+    stored = spark.read.parquet(f"{tmp_path}/rows")
+    cores = spark.sparkContext.defaultParallelism
+    assert training.in_even_parts(stored, 5000).rdd.getNumPartitions() == cores
+    dealt = training.in_even_parts(stored, 5000, task_rows=100).withColumn("part", F.spark_partition_id())
+    sizes = [r["count"] for r in dealt.groupBy("part").count().collect()]
+    assert sum(sizes) == 5000 and len(sizes) == max(50, cores) and max(sizes) < 200
+    again = training.in_even_parts(stored.repartition(7), 5000, task_rows=100).withColumn("part", F.spark_partition_id())
+    assert dealt.collect() == again.collect()
+
+
 @pytest.fixture(scope="module")
 def trained(spark, sf0001):
     return m.late_risk_model_train(spark, sf0001).first(), sf0001
