@@ -1,6 +1,7 @@
 """Late-delivery model: split, preprocessing, training artefacts and scoring rules."""
 
 import math
+import shutil
 
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -62,6 +63,19 @@ def test_learners_get_even_parts_of_bounded_size(spark, tmp_path):
     assert dealt.collect() == again.collect()
 
 
+@pytest.mark.parametrize("job", ["feature_medians"])
+def test_preprocessing_is_reported_without_training(spark, sf0001, tmp_path, monkeypatch, job):
+    source = f"{tmp_path}/market"
+    shutil.copytree(sf0001, source)
+
+    def train(*_):
+        raise AssertionError("no model is needed")
+    monkeypatch.setattr(training, "train_late_risk", train)
+    found = getattr(m, job)(spark, source).collect()
+    monkeypatch.undo()
+    assert found and found == getattr(m, job)(spark, source).collect()
+
+
 @pytest.fixture(scope="module")
 def trained(spark, sf0001):
     return m.late_risk_model_train(spark, sf0001).first(), sf0001
