@@ -63,7 +63,7 @@ def test_learners_get_even_parts_of_bounded_size(spark, tmp_path):
     assert dealt.collect() == again.collect()
 
 
-@pytest.mark.parametrize("job", ["feature_medians", "feature_category_modes", "feature_onehot_index"])
+@pytest.mark.parametrize("job", ["feature_medians", "feature_scaling_stats", "feature_category_modes", "feature_onehot_index"])
 def test_preprocessing_is_reported_without_training(spark, sf0001, tmp_path, monkeypatch, job):
     source = f"{tmp_path}/market"
     shutil.copytree(sf0001, source)
