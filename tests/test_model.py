@@ -55,7 +55,8 @@ def test_learners_get_even_parts_of_bounded_size(spark, tmp_path):
     spark.range(5000).selectExpr("concat('o', id) AS order_id").coalesce(1).write.parquet(f"{tmp_path}/rows")
     stored = spark.read.parquet(f"{tmp_path}/rows")
     cores = spark.sparkContext.defaultParallelism
-    assert training.in_even_parts(stored, 5000).rdd.getNumPartitions() == cores
+    assert training.in_even_parts(stored, 5000).collect() == stored.collect()
+    assert training.in_even_parts(stored, 5000, task_rows=4999).rdd.getNumPartitions() == max(2, cores)
     dealt = training.in_even_parts(stored, 5000, task_rows=100).withColumn("part", F.spark_partition_id())
     sizes = [r["count"] for r in dealt.groupBy("part").count().collect()]
     assert sum(sizes) == 5000 and len(sizes) == max(50, cores) and max(sizes) < 200
